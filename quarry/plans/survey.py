@@ -30,12 +30,14 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return latest_per_key(responses, "respondent_id", "loaded_at")
 
 
-def convert_to_dollars(responses: DataFrame, rates: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def convert_to_dollars(responses: DataFrame, rates: DataFrame, keep_unmatched: bool = False,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse, clamp and convert pay of already de-duplicated responses.
 
     Adds ``Salary`` (dollars) and the cleaned text columns; a currency matches a rate only when
     the codes are equal exactly.  With ``keep_unmatched`` the rows without a rate stay, with a
     NULL ``Salary`` and ``has_rate`` false (used by incremental merges that must remember them).
+    Columns named in ``carry`` are passed through unchanged.
     """
     amount = clamp_min(parse_amount(F.coalesce(F.col("CompensationAmount"), F.lit("0"))), 0)
     cleaned = responses.select(
@@ -47,6 +49,7 @@ def convert_to_dollars(responses: DataFrame, rates: DataFrame, keep_unmatched: b
         F.coalesce(amount, F.lit(0)).alias("_amount"),
         F.coalesce("CompensationCurrency", F.lit(UNMENTIONED)).alias("_currency"),
         *[c for c in ("loaded_at",) if c in responses.columns],
+        *carry,
     )
     lookup = rates.select(F.col("originCountry").alias("_currency"), F.col("exchangeRate").alias("_rate"))
     joined = lookup_join(cleaned, lookup, "_currency", "left" if keep_unmatched else "inner")
@@ -70,6 +73,18 @@ def survey_ingest(spark: SparkSession, data_dir: str, table: str = "survey_clean
     return save_table(_cleaned(spark, data_dir), table)
 
 
+def survey_upsert(spark: SparkSession, data_dir: str, table: str = "survey_clean_store") -> DataFrame:
+    """Merge the survey rows into a cleaned store one landing day at a time, oldest first.
+
+    The store ends equal to :func:`survey_ingest`'s result however the days are grouped, and
+    applying a day twice changes nothing.
+    """
+    from quarry.streaming.survey import upsert_by_landing_day
+
+    return upsert_by_landing_day(spark, read_table(spark, data_dir, "survey_responses"),
+                                 read_table(spark, data_dir, "currency_rates"), table)
+
+
 def gender_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows per exact gender value (the group sizes behind each median)."""
     return _cleaned(spark, data_dir).groupBy("Gender").agg(F.count("*").cast("long").alias("rows"))
