@@ -141,6 +141,9 @@ def fit_mlp(df: DataFrame, features: str = "features", label: str = "label", hid
     weights = _init(d, hidden, len(classes), rng)
     n_rows = df.count()
     parts = max(1, min(max_partitions, n_rows // max(rows_per_partition, 1)))
+    if parts == 1:
+        return MLPClassifierModel(_fit_in_one_task(df, features, label, weights, index, alpha, rounds * local_epochs,
+                                                   batch, learning_rate, seed), classes)
     data = df.select(F.col(features).alias("x"), F.col(label).alias("y")).repartition(parts).cache()
     try:
         for r in range(rounds):
@@ -170,3 +173,26 @@ def fit_mlp(df: DataFrame, features: str = "features", label: str = "label", hid
     finally:
         data.unpersist()
     return MLPClassifierModel(weights, classes)
+
+
+def _fit_in_one_task(df: DataFrame, features: str, label: str, weights: MLPWeights, index: dict, alpha: float,
+                     epochs: int, batch: int, learning_rate: float, seed: int) -> MLPWeights:
+    """All epochs inside one task, for training sets within one partition's row budget.
+
+    Averaging one partition's weights is the identity, so this equals the round-based path
+    while running one Spark job instead of one per round.
+    """
+    packed = _pack(weights)
+
+    def run(batches):
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        x = np.vstack(pdf["x"].to_numpy()).astype(float)
+        y = np.array([index[int(v)] for v in pdf["y"].to_numpy()])
+        out = local_adam(_unpack(packed), x, y, alpha, epochs, batch, learning_rate, np.random.default_rng([seed, 0, 0]))
+        yield pd.DataFrame({"w": [_pack(out)]})
+
+    rows = df.select(F.col(features).alias("x"), F.col(label).alias("y")).coalesce(1).mapInPandas(run, "w binary").collect()
+    return _unpack(bytes(rows[0]["w"])) if rows else weights

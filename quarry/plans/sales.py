@@ -173,19 +173,28 @@ def sales_sample_exact(spark: SparkSession, data_dir: str, n: int = 20, seed: in
     return sample_exact(_sales(spark, data_dir), "Rank", n, seed)
 
 
+def encode_nominals(imputed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One-hot indicators of all nominal columns, fitted once: ``(Rank, features)`` and the names."""
+    features, names = one_hot_features(imputed, NOMINAL)
+    return features.select("Rank", "features"), names
+
+
 def score_target(imputed: DataFrame, column: str, value: str, seed: int = SEED, max_depth: int = 5,
-                 keep_siblings: bool = True) -> DataFrame:
+                 keep_siblings: bool = True, encoded: tuple[DataFrame, list[str]] | None = None) -> DataFrame:
     """Fit and score a depth-limited entropy tree predicting ``column == value`` on a balanced split.
 
     Features are the one-hot indicators of all nominal columns except the target's own indicator
-    (or, without ``keep_siblings``, except every indicator of the target's column).
+    (or, without ``keep_siblings``, except every indicator of the target's column).  A shared
+    ``encoded`` frame from :func:`encode_nominals` avoids refitting the encoders per target.
     """
+    from pyspark.ml.feature import VectorSlicer
+
     split = balanced_split(imputed, column, value, seed).cache()
-    if keep_siblings:
-        features, _ = one_hot_features(imputed, NOMINAL, exclude=[f"{column}_{value}"])
-    else:
-        features, _ = one_hot_features(imputed, [c for c in NOMINAL if c != column])
-    data = split.join(features.select("Rank", "features"), "Rank")
+    features, names = encoded or encode_nominals(imputed)
+    dropped = {f"{column}_{value}"} if keep_siblings else {n for n in names if n.startswith(f"{column}_")}
+    keep = [i for i, n in enumerate(names) if n not in dropped]
+    sliced = VectorSlicer(inputCol="features", outputCol="_f", indices=keep).transform(features)
+    data = split.join(sliced.select("Rank", F.col("_f").alias("features")), "Rank")
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     n_train = train.count()
     spark = imputed.sparkSession
@@ -197,7 +206,9 @@ def score_target(imputed: DataFrame, column: str, value: str, seed: int = SEED,
     result = acc.select(
         F.lit(column).alias("target_column"), F.lit(value).alias("target_value"),
         F.lit(n_train).cast("long").alias("train_rows"), F.col("rows").alias("test_rows"), "accuracy")
-    return spark.createDataFrame(result.collect(), result.schema)
+    out = spark.createDataFrame(result.collect(), result.schema)
+    split.unpersist()
+    return out
 
 
 def sales_decision_tree(spark: SparkSession, data_dir: str, column: str = "Genre", value: str = "Action",
@@ -219,9 +230,11 @@ def attribute_predictability(spark: SparkSession, data_dir: str,
     """Score a tree for each target value and rank the targets by accuracy."""
     imputed = _imputed(spark, data_dir).cache()
     targets = list(targets or default_targets(imputed))
+    encoded = encode_nominals(imputed)
+    encoded = (encoded[0].cache(), encoded[1])
     scored = None
     for column, value in targets:
-        one = score_target(imputed, column, value, seed)
+        one = score_target(imputed, column, value, seed, encoded=encoded)
         scored = one if scored is None else scored.unionByName(one)
     positives = imputed.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("target_column"), F.lit(v).alias("target_value"),
@@ -314,9 +327,11 @@ def sales_mining_report(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     dup = duplicate_count(imputed, [c for c in imputed.columns if c != "Rank"])
     parts.append(dup.select(F.lit("repeats").alias("section"), F.lit("duplicates").alias("item"),
                             F.col("duplicates").cast("double").alias("value")))
+    encoded = encode_nominals(imputed)
+    encoded = (encoded[0].cache(), encoded[1])
     scored = None
     for column, value in default_targets(imputed):
-        one = score_target(imputed, column, value, seed)
+        one = score_target(imputed, column, value, seed, encoded=encoded)
         scored = one if scored is None else scored.unionByName(one)
     parts.append(scored.select(F.lit("predictability").alias("section"),
                                F.concat("target_column", F.lit("="), "target_value").alias("item"),

@@ -83,7 +83,7 @@ def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame,
 
 
 def start_survey_stream(spark: SparkSession, source_dir: str, rates: DataFrame, table: str, checkpoint: str,
-                        report_table: str | None = None, max_files_per_trigger: int = 1,
+                        report_table: str | None = None, max_files_per_trigger: int = 16,
                         available_now: bool = True):
     """Stream raw survey files from ``source_dir`` into the cleaned store ``table``.
 
