@@ -128,16 +128,25 @@ def contest_mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(projected: DataFrame, folds: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
-    """Fit on all folds but one and score that one, for every fold; unweighted mean of accuracies."""
+    """Fit on all folds but one and score that one, for every fold; unweighted mean of accuracies.
+
+    The fold fits are independent, so they are submitted from driver threads and run side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = projected.sparkSession
     rows = projected.where(F.col("set") == "train").join(folds.select("row_id", "fold"), "row_id").cache()
-    scores = []
-    for f in sorted(int(r[0]) for r in rows.select("fold").distinct().collect()):
+
+    def score(f: int) -> tuple[int, int, float]:
         model = _fit(rows.where(F.col("fold") != f), seed)
         held = rows.where(F.col("fold") == f)
         pred = model.predict(held, "row_id", "components").join(held.select("row_id", "Label"), "row_id")
         a = accuracy(pred, "Label", "prediction").first()
-        scores.append((f, int(a["rows"]), float(a["accuracy"])))
+        return f, int(a["rows"]), float(a["accuracy"])
+
+    fold_ids = sorted(int(r[0]) for r in rows.select("fold").distinct().collect())
+    with ThreadPoolExecutor(max_workers=max(len(fold_ids), 1)) as pool:
+        scores = list(pool.map(score, fold_ids))
     rows.unpersist()
     mean = float(np.mean([s[2] for s in scores])) if scores else None
     return spark.createDataFrame([(f, n, acc, mean) for f, n, acc in scores],

@@ -111,7 +111,7 @@ def gender_pay_table(spark: SparkSession, data_dir: str, table: str = "Median")
 
     The stored table is replaced on every run.
     """
-    pay = gender_pay(_cleaned(spark, data_dir))
+    pay = gender_pay(_cleaned(spark, data_dir)).cache()
     stored = pay.select(F.col("Gender").alias("gender"), round_half_up(F.col("median")).cast("int").alias("Median_Salary"))
     save_table(stored, table)
     return pay.orderBy(F.col("mean").desc(), "Gender").select(
