@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.survey import CLEAN_COLUMNS, convert_to_dollars, gender_pay_report
+from quarry.session import checkpoint_root
 from quarry.sources.sinks import save_table
 from quarry.sources.tables import SCHEMAS
 
@@ -65,20 +66,26 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, rates: DataFrame, tab
 def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame, table: str) -> DataFrame:
     """Apply the raw rows day by day (UTC date of ``loaded_at``) to an empty store; return the view.
 
-    The list of landing days is the only thing collected; each day's rows are selected with a
-    filter on ``loaded_at`` that the Parquet scan can skip on.
+    Every day's deliveries are cleaned in one pass (latest per respondent and day, converted) and
+    checkpointed in the shared folder; each daily merge then reads only its own day's rows.  The
+    list of landing days is the only thing collected.
     """
+    checkpoint_root(spark)
     spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    days = [r[0] for r in raw.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
-    rates = rates.cache()
-    for day in days:
-        start = F.lit(day).cast("timestamp")
-        batch = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 DAY")))
-        merge_batch(spark, batch, rates, table)
+    day = F.to_date("loaded_at").alias("_day")
+    keyed = raw.select("respondent_id", day, _delivery_struct(raw).alias("delivery"))
+    latest = keyed.groupBy("_day", "respondent_id").agg(F.max("delivery").alias("delivery"))
+    flat = latest.select("_day", "respondent_id", "delivery",
+                         *[F.col(f"delivery.{c}").alias(c) for c in DELIVERY_FIELDS])
+    daily = convert_to_dollars(flat, rates, keep_unmatched=True, carry=("delivery", "_day")).select(
+        "_day", *CLEAN_COLUMNS, "has_rate", "delivery").checkpoint(eager=True)
+    days = [r[0] for r in daily.select("_day").distinct().orderBy("_day").collect()]
+    for d in days:
+        batch = daily.where(F.col("_day") == F.lit(d)).drop("_day")
+        save_table(merge_store(current_store(spark, table), batch), table)
     if not days:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
-            ("respondent_id", "bigint"), ("Gender", "string"), ("Country", "string"), ("Age", "int"),
-            ("Job", "string"), ("Salary", "double")]))
+        return spark.createDataFrame([], "respondent_id bigint, Gender string, Country string, Age int, "
+                                         "Job string, Salary double")
     return visible(spark.table(table))
 
 
