@@ -2,7 +2,7 @@
 
 The stored table holds, per respondent, the cleaned columns of the latest delivery together with
 that delivery itself (``delivery``: ``loaded_at`` first, then the raw answer) and whether its
-currency has a rate.  Merging new rows is a ``max`` over ``delivery`` per respondent: the same
+currency has a rate.  Merging new rows keeps the larger ``delivery`` per respondent: the same
 rule batch cleaning applies, so merges can come in any order, can be repeated, and always end at
 the batch cleaning result.  Respondents whose latest delivery has no rate are kept in the store
 (so an older convertible delivery cannot resurface) but not shown.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.survey import CLEAN_COLUMNS, convert_to_dollars, gender_pay_report
 from quarry.session import checkpoint_root
-from quarry.sources.sinks import save_table
+from quarry.sources.sinks import save_bucketed_table, save_table
 from quarry.sources.tables import SCHEMAS
 
 RAW_COLUMNS = [f.name for f in SCHEMAS["survey_responses"].fields]
@@ -41,11 +41,30 @@ def clean_deliveries(raw: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def merge_store(store: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge store rows by respondent: the row with the larger delivery wins; idempotent."""
-    rows = incoming if store is None else store.unionByName(incoming)
-    payload = [c for c in CLEAN_COLUMNS if c != "respondent_id"] + ["has_rate"]
-    best = rows.groupBy("respondent_id").agg(F.max(F.struct("delivery", *payload)).alias("_best"))
-    return best.select("respondent_id", *[F.col(f"_best.{c}").alias(c) for c in payload], F.col("_best.delivery"))
+    """Merge store rows by respondent: the row with the larger delivery wins; idempotent.
+
+    ``incoming`` holds at most one row per respondent (as :func:`clean_deliveries` gives).  The
+    merge is a full outer join on ``respondent_id``; when ``store`` is a table bucketed by that
+    key, only the incoming rows are shuffled.  Equal deliveries keep the stored row, which then
+    has the same cleaned values.
+    """
+    if store is None:
+        return incoming
+    columns = [c for c in CLEAN_COLUMNS if c != "respondent_id"] + ["has_rate", "delivery"]
+    old, new = store.alias("old"), incoming.alias("new")
+    take_new = F.col("new.delivery").isNotNull() & (
+        F.col("old.delivery").isNull() | (F.col("new.delivery") > F.col("old.delivery")))
+    joined = old.join(new, F.col("old.respondent_id").eqNullSafe(F.col("new.respondent_id")), "full")
+    return joined.select(
+        F.coalesce("old.respondent_id", "new.respondent_id").alias("respondent_id"),
+        *[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in columns])
+
+
+def save_store(merged: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
+    """Write the store as table ``table`` bucketed by respondent (default: the shuffle partition count)."""
+    spark = merged.sparkSession
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return save_bucketed_table(merged, table, "respondent_id", count)
 
 
 def visible(store: DataFrame) -> DataFrame:
@@ -57,18 +76,21 @@ def current_store(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.table(table) if spark.catalog.tableExists(table) else None
 
 
-def merge_batch(spark: SparkSession, raw_batch: DataFrame, rates: DataFrame, table: str) -> DataFrame:
+def merge_batch(spark: SparkSession, raw_batch: DataFrame, rates: DataFrame, table: str,
+                buckets: int | None = None) -> DataFrame:
     """Merge one batch of raw deliveries into store table ``table`` (a new snapshot each time)."""
     merged = merge_store(current_store(spark, table), clean_deliveries(raw_batch, rates))
-    return save_table(merged, table)
+    return save_store(merged, table, buckets)
 
 
-def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame, table: str) -> DataFrame:
+def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame, table: str,
+                          buckets: int | None = None) -> DataFrame:
     """Apply the raw rows day by day (UTC date of ``loaded_at``) to an empty store; return the view.
 
     Every day's deliveries are cleaned in one pass (latest per respondent and day, converted) and
-    checkpointed in the shared folder; each daily merge then reads only its own day's rows.  The
-    list of landing days is the only thing collected.
+    checkpointed in the shared folder; each daily merge then reads only its own day's rows and
+    shuffles only those, since the store is bucketed by respondent.  The list of landing days is
+    the only thing collected.
     """
     checkpoint_root(spark)
     spark.sql(f"DROP TABLE IF EXISTS `{table}`")
@@ -82,7 +104,7 @@ def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame,
     days = [r[0] for r in daily.select("_day").distinct().orderBy("_day").collect()]
     for d in days:
         batch = daily.where(F.col("_day") == F.lit(d)).drop("_day")
-        save_table(merge_store(current_store(spark, table), batch), table)
+        save_store(merge_store(current_store(spark, table), batch), table, buckets)
     if not days:
         return spark.createDataFrame([], "respondent_id bigint, Gender string, Country string, Age int, "
                                          "Job string, Salary double")

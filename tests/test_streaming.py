@@ -15,7 +15,8 @@ RATES = [(1, "USD", 1.0), (2, "EUR", 1.25)]
 
 
 def made_up_responses(spark):
-    # Invented answers: re-deliveries, a late row, a later row without a rate, and junk amounts.
+    # Invented answers: re-deliveries, a late row, a later row without a rate, junk amounts and a
+    # row without a respondent id.
     def t(day, hour=0):
         return dt.datetime(2017, 8, day, hour, tzinfo=dt.timezone.utc)
 
@@ -28,12 +29,13 @@ def made_up_responses(spark):
         (4, "Male", "Peru", 22, None, "100", "USD", t(9), t(9, 3)),
         (4, "Male", "Peru", 22, None, "100", "XDR", t(9), t(11)),
         (5, "male", "Chile", 28, None, "-99", None, t(10), t(10, 5)),
+        (None, "Female", "Kenya", 35, None, "700", "USD", t(9), t(9, 4)),
     ]
     return spark.createDataFrame(rows, SCHEMAS["survey_responses"])
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def test_merges_in_any_order_equal_batch_cleaning(spark):
@@ -48,7 +50,7 @@ def test_merges_in_any_order_equal_batch_cleaning(spark):
             store = merge_store(store, batch)
             store = merge_store(store, batch)
         assert rows(visible(store)) == want
-    assert {r[0] for r in want} == {1, 2, 3}
+    assert {r[0] for r in want} == {1, 2, 3, None}
 
 
 def test_stream_restart_gives_batch_result(spark, scratch_dir):
