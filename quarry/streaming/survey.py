@@ -43,25 +43,39 @@ def clean_deliveries(raw: DataFrame, rates: DataFrame) -> DataFrame:
 def merge_store(store: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge store rows by respondent: the row with the larger delivery wins; idempotent.
 
-    ``incoming`` holds at most one row per respondent (as :func:`clean_deliveries` gives).  The
-    merge is a full outer join on ``respondent_id``; when ``store`` is a table bucketed by that
-    key, only the incoming rows are shuffled.  Equal deliveries keep the stored row, which then
-    has the same cleaned values.
+    ``incoming`` holds at most one row per respondent (as :func:`clean_deliveries` gives).  Rows
+    with an id are merged by a full outer equi-join on ``respondent_id``; when ``store`` is a table
+    bucketed by that key, only the incoming rows are shuffled.  The row without an id (at most one
+    per side, as for any other key) is merged on its own, since a null-safe join key would no
+    longer match the buckets.  Equal deliveries keep the stored row, which then has the same
+    cleaned values.  ``store`` is read twice, so it should be a stored table (as
+    :func:`save_store` writes): chained merges of unsaved frames would double the plan each time.
     """
     if store is None:
         return incoming
-    columns = [c for c in CLEAN_COLUMNS if c != "respondent_id"] + ["has_rate", "delivery"]
-    old, new = store.alias("old"), incoming.alias("new")
+    payload = [c for c in CLEAN_COLUMNS if c != "respondent_id"] + ["has_rate"]
+    columns = payload + ["delivery"]
+    known = F.col("respondent_id").isNotNull()
+    old, new = store.where(known).alias("old"), incoming.where(known).alias("new")
     take_new = F.col("new.delivery").isNotNull() & (
         F.col("old.delivery").isNull() | (F.col("new.delivery") > F.col("old.delivery")))
-    joined = old.join(new, F.col("old.respondent_id").eqNullSafe(F.col("new.respondent_id")), "full")
-    return joined.select(
+    joined = old.join(new, F.col("old.respondent_id") == F.col("new.respondent_id"), "full")
+    merged = joined.select(
         F.coalesce("old.respondent_id", "new.respondent_id").alias("respondent_id"),
         *[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in columns])
+    no_id = store.where(~known).unionByName(incoming.where(~known))
+    best = no_id.groupBy("respondent_id").agg(F.max(F.struct("delivery", *payload)).alias("_best"))
+    no_id = best.select("respondent_id", *[F.col(f"_best.{c}").alias(c) for c in columns])
+    return merged.unionByName(no_id)
 
 
 def save_store(merged: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
-    """Write the store as table ``table`` bucketed by respondent (default: the shuffle partition count)."""
+    """Write the store as table ``table`` bucketed by respondent (default: the shuffle partition count).
+
+    Keep the bucket count equal to the shuffle partition count of the sessions that merge into
+    the store: the incoming rows arrive hash-partitioned into that many parts, and a store with
+    a different count would be shuffled to match them.
+    """
     spark = merged.sparkSession
     count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return save_bucketed_table(merged, table, "respondent_id", count)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.survey import clean_survey
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming.survey import clean_deliveries, merge_store, start_survey_stream, visible
+from quarry.streaming.survey import clean_deliveries, merge_store, save_store, start_survey_stream, visible
 
 RATES = [(1, "USD", 1.0), (2, "EUR", 1.25)]
 
@@ -47,8 +47,8 @@ def test_merges_in_any_order_equal_batch_cleaning(spark):
         store = None
         for day in order:
             batch = clean_deliveries(raw.where(F.to_date("loaded_at") == F.lit(day)), rates)
-            store = merge_store(store, batch)
-            store = merge_store(store, batch)
+            store = save_store(merge_store(store, batch), "order_test_store")
+            store = save_store(merge_store(store, batch), "order_test_store")
         assert rows(visible(store)) == want
     assert {r[0] for r in want} == {1, 2, 3, None}
 
@@ -67,3 +67,31 @@ def test_stream_restart_gives_batch_result(spark, scratch_dir):
     start_survey_stream(spark, landing, rates, "stream_test_store", checkpoint, "stream_test_pay").awaitTermination()
     assert rows(visible(spark.table("stream_test_store"))) == rows(clean_survey(raw, rates))
     assert {r["Gender"] for r in spark.table("stream_test_pay").collect()} == {"Male", "Female"}
+
+
+def test_merge_shuffles_only_incoming_rows(spark):
+    import contextlib
+    import io
+
+    from quarry.streaming.survey import current_store, merge_batch, merge_store
+
+    raw = made_up_responses(spark)
+    rates = spark.createDataFrame(RATES, SCHEMAS["currency_rates"])
+    early = raw.where(F.col("loaded_at") < F.lit("2017-08-09").cast("timestamp"))
+    late = raw.where(F.col("loaded_at") >= F.lit("2017-08-09").cast("timestamp"))
+    merge_batch(spark, early, rates, "bucketed_store_test")
+    info = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE EXTENDED bucketed_store_test").collect()}
+    assert info["Num Buckets"] == spark.conf.get("spark.sql.shuffle.partitions")
+    assert "respondent_id" in info["Bucket Columns"]
+    merged = merge_store(current_store(spark, "bucketed_store_test"), clean_deliveries(late, rates))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merged.explain()
+    plan = out.getvalue()
+    # The store is read bucket by bucket; the shuffles are the incoming rows' aggregation by
+    # respondent (reused by the join) and the merge of the rows without an id.
+    assert "SelectedBucketsCount" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning(respondent_id") == 2
+    merge_batch(spark, late, rates, "bucketed_store_test")
+    assert rows(visible(spark.table("bucketed_store_test"))) == rows(clean_survey(raw, rates))
