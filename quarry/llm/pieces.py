@@ -16,7 +16,7 @@ from quarry.llm.tables import load
 
 SPACE = "▁"
 #: Characters of new words indexed at once.
-INDEX_SYMBOLS = 1 << 20
+INDEX_SYMBOLS = 1 << 19
 #: Unbroken runs of more characters than this are left to the library's own encoder.
 LONGEST_WORD = 20_000
 #: Encoded words that a worker process remembers before it starts afresh.
@@ -42,8 +42,9 @@ class PieceTable:
                   for i in range(size)]
         self.raw = [bytes([int(n[3:5], 16)]) if reader.is_byte(i) else n.encode() if usable[i] else b""
                     for i, n in enumerate(names)]
-        self.byte_ids = {self.raw[i][0]: i for i in range(size) if reader.is_byte(i)}
-        self.unknown = reader.unk_id()
+        self.byte_ids = np.full(256, reader.unk_id())
+        for i in filter(reader.is_byte, range(size)):
+            self.byte_ids[self.raw[i][0]] = i
         ids = {n: i for i, n in enumerate(names) if usable[i]}
         spaces = [n for n in ids if n.startswith(SPACE * 2)]
         if any(SPACE in n.lstrip(SPACE) or n.strip(SPACE) for n in ids if n.count(SPACE) > 1):
@@ -119,28 +120,35 @@ class PieceTable:
         """Every place of every piece in ``text``: start positions and pieces, from its suffix array."""
         order = inverse(suffix_ranks(text))
         padded = np.concatenate([text, np.zeros(self.symbols.shape[1], dtype=np.int64)])
-        span = np.arange(self.symbols.shape[1])
-        used = span < self.lengths[:, None]
+        heads = (padded[order] << 42) | (padded[order + 1] << 21) | padded[order + 2]
+        wanted = self.symbols[:, :3] @ (1 << np.array([42, 21, 0]))
+        missing = 1 << (21 * np.maximum(0, 3 - self.lengths))
 
         def bound(after: bool) -> np.ndarray:
-            low, high = np.zeros(len(self.names), dtype=np.int64), np.full(len(self.names), len(order))
-            while (open_ := low < high).any():
+            """Binary search for all pieces at once: by three symbols, then by the rest of longer pieces."""
+            low, high = np.searchsorted(heads, wanted), np.searchsorted(heads, wanted + missing)
+            out = high if after else low
+            live = np.flatnonzero((self.lengths > 3) & (low < high))
+            low, high = low[live], high[live]
+            while len(live):
                 middle = (low + high) // 2
-                there = padded[order[np.minimum(middle, len(order) - 1)][:, None] + span]
-                differ = (there != self.symbols) & used
-                first = differ.argmax(axis=1)
-                rows = np.arange(len(first))
-                smaller = np.where(differ[rows, first], there[rows, first] < self.symbols[rows, first], after)
-                low, high = np.where(open_ & smaller, middle + 1, low), np.where(open_ & ~smaller, middle, high)
-            return low
+                there, piece = padded[order[middle][:, None] + np.arange(3, self.symbols.shape[1])], self.symbols[live, 3:]
+                differ = (there != piece) & (piece > 0)
+                first, rows = differ.argmax(axis=1), np.arange(len(live))
+                smaller = np.where(differ[rows, first], there[rows, first] < piece[rows, first], after)
+                low, high = np.where(smaller, middle + 1, low), np.where(smaller, high, middle)
+                out[live] = low
+                still = low < high
+                live, low, high = live[still], low[still], high[still]
+            return out
 
         low, high = bound(False), bound(True)
         n = high - low
         at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         return order[at], np.repeat(np.arange(len(self.names)), n)
 
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Piece ids of words without white space, each with its leading space mark."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Piece ids (int32) of words without white space, each with its leading space mark."""
         text = np.frombuffer("\n".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64) + 2
         sizes = np.array([len(w) for w in words])
         begins = np.cumsum(sizes + 1) - sizes - 1
@@ -172,71 +180,73 @@ class PieceTable:
             fits = first.copy()
             fits[linked] = self.stay_apart(keys // self.base, keys % self.base)[back]
             last[e[fits] - 1], came_from[e[fits] - 1] = p[fits], s[fits]
-        return self._read_back(words, begins, sizes, last.tolist(), came_from.tolist())
-
-    def _read_back(self, words, begins, sizes, last, came_from) -> list[tuple[int, ...]]:
-        ids, bare, found = self.ids.tolist(), len(self.names), []
-        for word, begin, size in zip(words, begins.tolist(), sizes.tolist()):
-            at, out = begin + size, []
-            while at > begin:
-                piece, start = last[at - 1], came_from[at - 1]
-                if piece == bare:
-                    raw = word[start - begin].encode("utf-8", "surrogatepass")
-                    out += [self.byte_ids[b] for b in reversed(raw)] if self.byte_ids else [self.unknown]
-                else:
-                    out.append(ids[piece])
-                at = start
-            found.append(tuple(reversed(out)))
-        return found
-
-    def encode(self, texts: list[str], known: dict[str, tuple[int, ...]]) -> list[list[int]]:
+        return self._read_back(text, begins, sizes, last, came_from)
+
+    def _read_back(self, text, begins, sizes, last, came_from) -> list[bytes]:
+        """Follow the last pieces back from the end of every word, all words together."""
+        taken = np.zeros(len(last), dtype=bool)
+        at, origin = begins + sizes, begins
+        while len(at):
+            taken[at - 1] = True
+            at = came_from[at - 1]
+            at, origin = at[at > origin], origin[at > origin]
+        ends = np.flatnonzero(taken)
+        bare = np.flatnonzero(last[ends] == len(self.names))
+        raw = [chr(c - 2).encode("utf-8", "surrogatepass") for c in text[ends[bare]].tolist()]
+        widths = np.ones(len(ends), dtype=np.int64)
+        widths[bare] = [len(r) for r in raw]
+        places = np.concatenate([[0], np.cumsum(widths)])
+        ids = np.repeat(self.ids[last[ends]], widths).astype(np.int32)
+        for place, r in zip(places[bare].tolist(), raw):
+            ids[place:place + len(r)] = self.byte_ids[list(r)]
+        cuts = 4 * places[np.searchsorted(ends, np.append(begins, len(last)))]
+        found = ids.tobytes()
+        return [found[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+
+    def encode(self, texts: list[str], known: dict[str, bytes]) -> list[np.ndarray]:
         """Piece ids of whole texts; ``known`` keeps the words encoded so far."""
         split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
-        new = sorted(set().union(*split).difference(known))
+        new = list(set().union(*split).difference(known))
         if long := [w for w in new if len(w) > LONGEST_WORD]:
             reader = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-            known.update((w, tuple(reader.encode(w))) for w in long)
+            known.update((w, np.array(reader.encode(w), dtype=np.int32).tobytes()) for w in long)
             new = [w for w in new if len(w) <= LONGEST_WORD]
         size = np.cumsum([len(w) + 2 for w in new]) // INDEX_SYMBOLS
         for _, part in groupby(zip(size.tolist(), new), key=lambda x: x[0]):
             batch = [w for _, w in part]
             known.update(zip(batch, self.encode_words([SPACE + w for w in batch])))
-        return [self._joined(words, known) for words in split]
+        return [np.frombuffer(b"".join(self._joined(words, known)), dtype=np.int32) for words in split]
 
-    def _joined(self, words: list[str], known: dict[str, tuple[int, ...]]) -> list[int]:
-        out: list[int] = []
+    def _joined(self, words: list[str], known: dict[str, bytes]) -> list[bytes]:
+        ids = [known[w] for w in words]
         if "" not in words:
-            for word in words:
-                out += known[word]
-            return out
-        lone, blanks = self.space_runs[1], 0
-        for word in words:
-            ids = known[word]
-            if ids[0] == lone:  # a space that no letter took joins the run before it
-                blanks, ids = blanks + 1, ids[1:]
-            if ids:
-                out += self._blank(blanks)
-                out += ids
+            return ids
+        out, lone, blanks = [], np.int32(self.space_runs[1]).tobytes(), 0
+        for found in ids:
+            if found[:4] == lone:  # a space that no letter took joins the run before it
+                blanks, found = blanks + 1, found[4:]
+            if found:
+                out += [self._blank(blanks), found]
                 blanks = 0
-        return out + self._blank(blanks)
+        return [*out, self._blank(blanks)]
 
-    def _blank(self, n: int) -> list[int]:
+    def _blank(self, n: int) -> bytes:
         """Ids of a run of ``n`` spaces, longest first."""
         out = []
         for size in sorted(self.space_runs, reverse=True):
             out += [self.space_runs[size]] * (n // size)
             n %= size
-        return out
+        return np.array(out, dtype=np.int32).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace")
         return text.replace(SPACE, " ")[1:]
 
 
-_known: dict[str, tuple[int, ...]] = {}
+_known: dict[str, bytes] = {}
 
 
-def _remembered() -> dict[str, tuple[int, ...]]:
+def _remembered() -> dict[str, bytes]:
     if len(_known) > REMEMBERED:
         _known.clear()
     return _known
@@ -260,10 +270,11 @@ def encode_texts(docs: DataFrame, table: PieceTable, text_col: str = "text", out
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.list_(pa.int32()))]
-        for at in range(0, len(texts), 2048):
-            found = texts[at:at + 2048].to_pylist()
-            ids = shipped.value.encode([t or "" for t in found], _remembered())
-            parts.append(pa.array([None if t is None else i for t, i in zip(found, ids)], pa.list_(pa.int32())))
+        for at in range(0, len(texts), 1024):
+            part = texts[at:at + 1024]
+            ids = shipped.value.encode([t or "" for t in part.to_pylist()], _remembered())
+            offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=part.is_null()))
         return pa.concat_arrays(parts)
 
     return docs.withColumn(output, encode(F.col(text_col)))
