@@ -20,7 +20,7 @@ INDEX_SYMBOLS = 1 << 19
 #: Unbroken runs of more characters than this are left to the library's own encoder.
 LONGEST_WORD = 20_000
 #: Encoded words that a worker process remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 900_000
 
 _NEVER = np.iinfo(np.int64).max
 
