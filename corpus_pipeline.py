@@ -7,6 +7,7 @@ the tables, and returns documents with the columns it was given; the last one re
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import language, leaks, pieces, repeats, simhash
 from quarry.llm.tables import load, stage
@@ -23,8 +24,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that also stand elsewhere."""
-    return repeats.texts_without_repeats(docs)
+    """Cut passages of 400 bytes or more that also stand elsewhere, and count characters anew."""
+    return repeats.texts_without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import mixed
-from quarry.llm.tables import load
+from quarry.llm.tables import load, packed, unpacked
 
 #: Lengths of the character n-grams that are counted.
 ORDERS = (1, 2, 3)
@@ -110,8 +110,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text_col: str = "text
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row; columns of the same names are replaced."""
-    found = docs.withColumn("_found", language_of(docs.sparkSession, model, text_col))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    found = packed(docs).withColumn("found", language_of(docs.sparkSession, model, f"row.`{text_col}`"))
+    return unpacked(found.select("row", F.col("found.lang").alias("lang_pred"), "found.score"), "lang_pred", "score")
 
 
 def in_a_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,8 +115,8 @@ class SeedIndex:
         return found
 
 
-def flag_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", output: str = "leaks") -> DataFrame:
-    """Add array column ``output``: the benchmark items that each document holds, in part or whole.
+def leaks_of(items: DataFrame, text_col: str = "text") -> Column:
+    """Array column of the benchmark items that a text holds, in part or whole (see ``LEAKS``).
 
     Fixed masks leave out some word positions, so a passage is found although words in it were
     replaced.  Keys of the masks over the benchmark (``item_id``, ``text``) and over every
@@ -126,19 +126,18 @@ def flag_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", output
     many of them share costs no more than another.
 
     Null and empty texts hold nothing; benchmark items without text or with fewer than ``SPAN``
-    words are too short to tell from chance and match nothing; equal items are reported each.  A
-    column named like ``output`` is replaced.
+    words are too short to tell from chance and match nothing; equal items are reported each.
     """
-    spark = docs.sparkSession
+    context = items.sparkSession.sparkContext
     items = items.select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     columns = []
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(SeedIndex([r.item_id for r in part], [r.text for r in part]))
+        index = context.broadcast(SeedIndex([r.item_id for r in part], [r.text for r in part]))
         columns.append(_search(index)(F.col(text_col)))
-    return docs.withColumn(output, columns[0] if blocks == 1 else F.concat(*columns))
+    return columns[0] if blocks == 1 else F.concat(*columns)
 
 
 def _search(index):
@@ -153,10 +152,10 @@ def _search(index):
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return flag_leaks(docs, items, output="_leaks").filter(F.size("_leaks") == 0).drop("_leaks")
+    return docs.filter(F.size(leaks_of(items)) == 0)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored document and benchmark item found in it, with the place of the passage."""
-    docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    return flag_leaks(docs, load(spark, data_dir, "benchmark")).select("doc_id", F.inline("leaks"))
+    found = leaks_of(load(spark, data_dir, "benchmark"))
+    return load(spark, data_dir, "documents").select("doc_id", F.inline(found))

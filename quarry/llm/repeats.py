@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.arrays import slices, span_hashes
 from quarry.llm.suffixes import MAX_SYMBOLS, repeated_windows
-from quarry.llm.tables import load, stage, stage_with_row_ids
+from quarry.llm.tables import load, packed, stage, unpacked
 
 #: A byte goes if a string of this many bytes that covers it also starts elsewhere.
 LENGTH = 400
@@ -197,18 +197,19 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     suffix-sorted with a difference cover, in tasks of bounded size; neighbours in that order whose
     first ``LENGTH`` bytes agree are repeats.  Null reads as empty; rows may repeat.
     """
-    rows = stage_with_row_ids(docs, "documents", "_row")
-    texts = rows.select("_row", F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("bytes"))
+    # Row numbers are written with the rows, so they stay the same when a task is run again.
+    rows = stage(packed(docs).withColumn("_row", F.monotonically_increasing_id()), "documents")
+    raw = F.coalesce(F.col("row")[text_col], F.lit("")).cast("binary").alias("bytes")
+    texts = rows.select("_row", raw)
     segments = stage(texts.select("_row", F.inline(anchored_segments("bytes"))), "segments")
-    shared = segments.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    # Staged, so that adaptive execution can split the join where very many segments share an anchor.
+    shared = stage(segments.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "shared-anchors")
     candidates = stage(segments.join(shared, "anchor", "left_semi").withColumn("copies", F.lit(1)), "candidates")
     runs = (_repeated(candidates, texts, PARTS).groupBy("_row")
-            .agg(F.collect_list(F.struct("first", "last")).alias("_runs")))
-    joined = rows.join(runs, "_row", "left").withColumn("_bytes", F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
-    cut = joined.withColumn("_cut", _cut_out("_bytes", "_runs"))
-    return cut.withColumns({"kept": F.col("_cut.kept"), "n_bytes": F.octet_length("_bytes").cast("long"),
-                            "n_removed": F.col("_cut.n_removed"), "n_spans": F.col("_cut.n_spans")}
-                           ).drop("_row", "_runs", "_bytes", "_cut")
+            .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
+    cut = rows.join(runs, "_row", "left").select("row", raw, "runs").withColumn("cut", _cut_out("bytes", "runs"))
+    return unpacked(cut.select("row", F.octet_length("bytes").cast("long").alias("n_bytes"), "cut.*"),
+                    "kept", "n_bytes", "n_removed", "n_spans")
 
 
 def texts_without_repeats(docs: DataFrame) -> DataFrame:

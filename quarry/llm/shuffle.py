@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import load, stage
+from quarry.llm.tables import load, packed, stage, unpacked
 
 #: Rows that are ordered together inside a shard.
 BUCKET_ROWS = 20_000
@@ -100,7 +100,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 17) -> Da
     ordered at random again.  Rows are told apart by their place, not their content, so nulls and
     repeated rows are like any others; columns named ``shard`` or ``slot`` are replaced.
     """
-    mixed = (rows.drop("shard", "slot").withColumn("_order", uniform(F.lit(seed), F.monotonically_increasing_id()))
+    mixed = (packed(rows).withColumn("_order", uniform(F.lit(seed), F.monotonically_increasing_id()))
              .sortWithinPartitions("_order").withColumn("_id", F.monotonically_increasing_id()))
     staged = stage(mixed.withColumns({"_part": F.shiftright("_id", 33), "_at": F.col("_id").bitwiseAND((1 << 33) - 1)})
                    .drop("_order", "_id"), "shuffled")
@@ -124,8 +124,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 17) -> Da
     starts = (sent.groupBy("shard", "_bucket").agg(F.count("*").alias("n"))
               .select("shard", "_bucket", F.expr(f"coalesce({before}, 0)").alias("_start")))
     place = F.expr("row_number() over (partition by shard, _bucket order by _order, _part, _at)")
-    return (sent.join(starts, ["shard", "_bucket"]).withColumn("slot", F.col("_start") + place - 1)
-            .select(*staged.drop("_part", "_at").columns, "shard", "slot"))
+    placed = sent.join(starts, ["shard", "_bucket"]).withColumn("slot", F.col("_start") + place - 1)
+    return unpacked(placed, "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

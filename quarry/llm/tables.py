@@ -25,6 +25,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage_with_row_ids(df: DataFrame, name: str, row_id: str) -> DataFrame:
-    """``stage`` with a unique ``long`` per row, whatever keys repeat or are null."""
-    return stage(df.withColumn(row_id, F.monotonically_increasing_id()), name)
+def packed(df: DataFrame) -> DataFrame:
+    """All columns as the one struct ``row``, so that no name can clash with what an operator adds."""
+    return df.select(F.struct(*(df[f"`{c}`"] for c in df.columns)).alias("row"))
+
+
+def unpacked(df: DataFrame, *added: str) -> DataFrame:
+    """The columns in ``row`` followed by those ``added``, which replace columns of the same name."""
+    old = [F.col("row")[c].alias(c) for c in df.schema["row"].dataType.names if c not in added]
+    return df.select(*old, *added)
