@@ -2,15 +2,14 @@
 
 Training is parameter averaging: every round, each partition of the (cached) training frame
 starts from the current weights, runs a few epochs of mini-batch Adam on its own rows with NumPy
-inside a ``mapInPandas`` task, and returns its weights and row count; the driver averages them,
-weighted by rows.  What reaches the driver per round is one weight set per partition, and the
-training frame is coalesced to at most ``max_partitions`` partitions, so that is bounded by the
-model size, never by the data.
+inside a ``mapInPandas`` task, and returns its weights and row count.  Partitions have a fixed number
+of rows whatever the size of the table, so a task's memory is bounded and every size trains alike.
 """
 
 from __future__ import annotations
 
 import io
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,6 +101,14 @@ def _unpack(b: bytes) -> MLPWeights:
     return MLPWeights(z["arr_0"], z["arr_1"], z["arr_2"], z["arr_3"])
 
 
+def _averaged(trained: pd.DataFrame) -> pd.DataFrame:
+    """One row with the mean of several weight sets, each counted by its rows."""
+    total = int(trained["n"].sum())
+    mean = [sum(a * (n / total) for a, n in zip(arrays, trained["n"]))
+            for arrays in zip(*(_unpack(bytes(w)).flat() for w in trained["w"]))]
+    return pd.DataFrame({"part": trained["part"].iloc[:1], "n": [total], "w": [_pack(MLPWeights(*mean))]})
+
+
 @dataclass
 class MLPClassifierModel:
     weights: MLPWeights
@@ -127,12 +134,12 @@ class MLPClassifierModel:
 
 def fit_mlp(df: DataFrame, features: str = "features", label: str = "label", hidden: int = 300,
             alpha: float = 0.5, rounds: int = 12, local_epochs: int = 6, batch: int = 200,
-            learning_rate: float = 1e-3, seed: int = 0, max_partitions: int = 64,
-            rows_per_partition: int = 5000) -> MLPClassifierModel:
+            learning_rate: float = 1e-3, seed: int = 0, rows_per_partition: int = 1000) -> MLPClassifierModel:
     """Fit the classifier on ``(features array<double>, label int)`` rows.
 
-    The rows are spread over ``rows / rows_per_partition`` partitions (at least 1, at most
-    ``max_partitions``): every local model must see enough rows for averaging to help.
+    Each round, every partition of about ``rows_per_partition`` rows trains its own copy of the
+    weights, and the copies are averaged by row count: in groups on the executors first, so that the
+    driver gets a number of weight sets that grows with the square root of the partitions only.
     """
     classes = sorted(int(r[0]) for r in df.select(label).distinct().collect())
     index = {c: i for i, c in enumerate(classes)}
@@ -140,10 +147,8 @@ def fit_mlp(df: DataFrame, features: str = "features", label: str = "label", hid
     rng = np.random.default_rng(seed)
     weights = _init(d, hidden, len(classes), rng)
     n_rows = df.count()
-    parts = max(1, min(max_partitions, n_rows // max(rows_per_partition, 1)))
-    if parts == 1:
-        return MLPClassifierModel(_fit_in_one_task(df, features, label, weights, index, alpha, rounds * local_epochs,
-                                                   batch, learning_rate, seed), classes)
+    parts = max(1, -(-n_rows // rows_per_partition))
+    groups = math.isqrt(parts - 1) + 1
     data = df.select(F.col(features).alias("x"), F.col(label).alias("y")).repartition(parts).cache()
     try:
         for r in range(rounds):
@@ -161,38 +166,12 @@ def fit_mlp(df: DataFrame, features: str = "features", label: str = "label", hid
                 part = TaskContext.get().partitionId() if TaskContext.get() else 0
                 out = local_adam(_unpack(packed), x, y, alpha, local_epochs, batch, learning_rate,
                                  np.random.default_rng([seed, r, part]))
-                yield pd.DataFrame({"n": [len(y)], "w": [_pack(out)]})
-
-            results = data.mapInPandas(run, "n long, w binary").collect()
-            total = sum(int(row["n"]) for row in results)
-            avg = [np.zeros_like(a) for a in weights.flat()]
-            for row in results:
-                for i, a in enumerate(_unpack(bytes(row["w"])).flat()):
-                    avg[i] += a * (int(row["n"]) / total)
-            weights = MLPWeights(*avg)
+                yield pd.DataFrame({"part": [part % groups], "n": [len(y)], "w": [_pack(out)]})
+
+            trained = data.mapInPandas(run, "part long, n long, w binary")
+            if groups > 1:
+                trained = trained.groupBy("part").applyInPandas(_averaged, "part long, n long, w binary")
+            weights = _unpack(_averaged(pd.DataFrame([r.asDict() for r in trained.collect()]))["w"][0])
     finally:
         data.unpersist()
     return MLPClassifierModel(weights, classes)
-
-
-def _fit_in_one_task(df: DataFrame, features: str, label: str, weights: MLPWeights, index: dict, alpha: float,
-                     epochs: int, batch: int, learning_rate: float, seed: int) -> MLPWeights:
-    """All epochs inside one task, for training sets within one partition's row budget.
-
-    Averaging one partition's weights is the identity, so this equals the round-based path
-    while running one Spark job instead of one per round.
-    """
-    packed = _pack(weights)
-
-    def run(batches):
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        x = np.vstack(pdf["x"].to_numpy()).astype(float)
-        y = np.array([index[int(v)] for v in pdf["y"].to_numpy()])
-        out = local_adam(_unpack(packed), x, y, alpha, epochs, batch, learning_rate, np.random.default_rng([seed, 0, 0]))
-        yield pd.DataFrame({"w": [_pack(out)]})
-
-    rows = df.select(F.col(features).alias("x"), F.col(label).alias("y")).coalesce(1).mapInPandas(run, "w binary").collect()
-    return _unpack(bytes(rows[0]["w"])) if rows else weights

@@ -9,15 +9,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import is_missing
+from quarry.session import checkpoint_root
 
 # Groups up to this many values are ranked whole; larger ones only inside a narrow value band.
 SMALL_GROUP = 20_000
+# Rows of a table of groups that may be broadcast.
+BROADCAST_GROUPS = 200_000
 
 
 def _present(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
+def _join_groups(data: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join rows to a table of their groups without shuffling the rows by group.
+
+    The group table is written first and its rows are counted; up to ``BROADCAST_GROUPS`` it is sent to
+    every task.  A larger one has no group that matters much, or adaptive execution splits it.
+    """
+    checkpoint_root(data.sparkSession)
+    groups = groups.checkpoint()
+    return data.join(F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups, list(by))
+
+
 def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float],
                     accuracy: int = 10_000, small_group: int = SMALL_GROUP) -> DataFrame:
     """Exact quantiles per group, linearly interpolated at position ``p * (n - 1)`` of the sorted values.
@@ -63,7 +77,7 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping
     )
 
     keys = [*by, "_i", "_n", "_r1", "_r2", "_frac"]
-    banded = (data.join(targets, by)
+    banded = (_join_groups(data, targets, by)
               .where(F.col("_v") <= F.col("_hi"))
               .withColumn("_bv", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")))
               .groupBy(*keys, "_bv").agg(F.count("*").alias("_c")))
@@ -107,7 +121,7 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, whisker: float = 1.5
     v = F.col(value).cast("double")
     data = df.select(*by, v.alias("_v")).where(_present(F.col("_v")))
     inside = (F.col("_v") >= F.col("_lf")) & (F.col("_v") <= F.col("_hf"))
-    edges = data.join(fences.select(*by, "_lf", "_hf"), by).groupBy(*by).agg(
+    edges = _join_groups(data, fences.select(*by, "_lf", "_hf"), by).groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("low_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hf"), F.col("_v"))).alias("high_whisker"),
         F.count(F.when(~inside, 1)).cast("long").alias("outliers"),

@@ -8,16 +8,17 @@ Input tables: ``contest_train`` (row_id, f00..f31, Label), ``contest_test`` (row
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.features import column_moments, principal_components, project, standardize, standardized_covariance
-from quarry.operators.models import accuracy
 from quarry.operators.neural import fit_mlp
 from quarry.operators.sampling import stratified_folds
-from quarry.session import scratch_path
+from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -127,30 +128,52 @@ def contest_mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_test(projected_sets(train, test))
 
 
-def cross_validate(projected: DataFrame, folds: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
-    """Fit on all folds but one and score that one, for every fold; unweighted mean of accuracies.
+def held_out_predictions(projected: DataFrame, folds: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
+    """``(fold, actual, predicted)`` of every training row, predicted by the model fitted without its fold.
 
     The fold fits are independent, so they are submitted from driver threads and run side by side.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    spark = projected.sparkSession
     rows = projected.where(F.col("set") == "train").join(folds.select("row_id", "fold"), "row_id").cache()
 
-    def score(f: int) -> tuple[int, int, float]:
-        model = _fit(rows.where(F.col("fold") != f), seed)
+    def predict(f: int) -> DataFrame:
         held = rows.where(F.col("fold") == f)
-        pred = model.predict(held, "row_id", "components").join(held.select("row_id", "Label"), "row_id")
-        a = accuracy(pred, "Label", "prediction").first()
-        return f, int(a["rows"]), float(a["accuracy"])
+        found = _fit(rows.where(F.col("fold") != f), seed).predict(held, "row_id", "components", "predicted")
+        return found.join(held.select("row_id", "fold", F.col("Label").alias("actual")), "row_id").select(
+            "fold", "actual", "predicted")
 
     fold_ids = sorted(int(r[0]) for r in rows.select("fold").distinct().collect())
-    with ThreadPoolExecutor(max_workers=max(len(fold_ids), 1)) as pool:
-        scores = list(pool.map(score, fold_ids))
+    with ThreadPoolExecutor(max_workers=len(fold_ids)) as pool:
+        found = reduce(DataFrame.unionByName, pool.map(predict, fold_ids))
+    checkpoint_root(projected.sparkSession)
+    found = found.checkpoint()
     rows.unpersist()
-    mean = float(np.mean([s[2] for s in scores])) if scores else None
-    return spark.createDataFrame([(f, n, acc, mean) for f, n, acc in scores],
-                                 "fold int, test_rows bigint, accuracy double, mean_accuracy double")
+    return found
+
+
+def cross_validate(projected: DataFrame, folds: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
+    """Accuracy of every fold's held-out predictions, and their unweighted mean."""
+    right = (F.col("actual") == F.col("predicted")).cast("double")
+    scores = held_out_predictions(projected, folds, seed).groupBy("fold").agg(
+        F.count("*").alias("test_rows"), F.avg(right).alias("accuracy"))
+    return scores.join(scores.agg(F.avg("accuracy").alias("mean_accuracy")), how="cross").select(
+        "fold", "test_rows", "accuracy", "mean_accuracy")
+
+
+def contest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per actual and predicted class over all folds, with each class's precision and recall."""
+    train, test = _sets(spark, data_dir)
+    folds = stratified_folds(train.select("row_id", "Label"), "row_id", "Label", FOLDS, FOLD_SEED)
+    counts = held_out_predictions(projected_sets(train, test), folds).groupBy("actual", "predicted").agg(
+        F.count("*").alias("rows"))
+    classes = [int(r[0]) for r in train.select("Label").distinct().orderBy("Label").collect()]
+    pairs = spark.createDataFrame([(a, p) for a in classes for p in classes], "actual int, predicted int")
+    full = pairs.join(counts, ["actual", "predicted"], "left").na.fill(0, ["rows"])
+    hit = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(0))
+    support = full.groupBy("actual").agg(F.sum("rows").alias("support"), hit.alias("hits"))
+    guessed = full.groupBy(F.col("predicted").alias("actual")).agg(F.sum("rows").alias("guessed"))
+    return full.join(support, "actual").join(guessed, "actual").select(
+        "actual", "predicted", "rows", "support", (F.col("hits") / F.col("support")).alias("recall"),
+        F.when(F.col("guessed") > 0, F.col("hits") / F.col("guessed")).alias("precision"))
 
 
 def contest_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,17 +184,27 @@ def contest_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(projected, folds)
 
 
+def read_in_order(frame: DataFrame) -> DataFrame:
+    """Add ``_order`` to a frame read from Parquet files: by file name, then by row within the file.
+
+    Spark reads larger files first, so the order in which rows arrive is not the stored one.
+    """
+    return frame.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_order"))
+
+
 def submission(template: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The template with its Label replaced by the prediction of the same row_id, template order kept."""
-    ordered = template.withColumn("_order", F.monotonically_increasing_id())
-    return ordered.drop("Label").join(predictions.select("row_id", "Label"), "row_id", "left").orderBy(
+    """The template with its Label replaced by the prediction of the same row_id, in order of ``_order``."""
+    return template.drop("Label").join(predictions.select("row_id", "Label"), "row_id", "left").orderBy(
         "_order").select("row_id", "Label")
 
 
 def contest_classify_submit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Whole contest job; writes the submission as header CSV and logs the ten-fold mean accuracy."""
+    """Whole contest job; writes the submission as header CSV and logs the ten-fold mean accuracy.
+
+    The submission is written in parallel: part files in template order, each with the header line.
+    """
     train, test = _sets(spark, data_dir)
-    template = read_table(spark, data_dir, "contest_template")
+    template = read_in_order(read_table(spark, data_dir, "contest_template"))
     projected = projected_sets(train, test).cache()
     folds = stratified_folds(train.select("row_id", "Label"), "row_id", "Label", FOLDS, FOLD_SEED)
     cv = cross_validate(projected, folds)
@@ -179,6 +212,8 @@ def contest_classify_submit(spark: SparkSession, data_dir: str, output: str | No
     log.warning("ten-fold mean accuracy: %s", None if mean is None else mean[0])
     sub = submission(template, predict_test(projected))
     target = output or scratch_path(spark, "contest-submission")
-    sub.coalesce(1).write.mode("errorifexists").option("header", True).csv(target)
+    sub.write.mode("errorifexists").option("header", True).csv(target)
     cv.coalesce(1).write.mode("errorifexists").json(f"{target}-cross-validation")
-    return spark.read.option("header", True).schema("row_id bigint, Label int").csv(target)
+    written = spark.read.option("header", True).schema("row_id bigint, Label int").csv(target)
+    place = F.struct(F.col("_metadata.file_name"), F.monotonically_increasing_id())
+    return written.withColumn("_place", place).orderBy("_place").drop("_place")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import drop_duplicate_rows, duplicate_count, impute_mean, is_missing
@@ -90,8 +90,6 @@ def top_values(df: DataFrame, col: str, k: int) -> DataFrame:
     """The k most frequent values of a column with their counts and positions (a top-k report)."""
     counts = df.groupBy(col).agg(F.count("*").cast("long").alias("rows"))
     top = counts.orderBy(F.col("rows").desc(), F.col(col).asc()).limit(k)
-    from pyspark.sql import Window
-
     return top.withColumn("position", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col(col).asc())))
 
 
@@ -240,13 +238,39 @@ def attribute_predictability(spark: SparkSession, data_dir: str,
         F.struct(F.lit(c).alias("target_column"), F.lit(v).alias("target_value"),
                  (F.col(c) == F.lit(v)).cast("int").alias("hit")) for c, v in targets])))
     positives = positives.groupBy("target_column", "target_value").agg(F.sum("hit").cast("long").alias("positives"))
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("accuracy").desc_nulls_last(), "target_column", "target_value")
     ranked = scored.join(positives, ["target_column", "target_value"]).withColumn("position", F.row_number().over(w))
     return ranked.select("target_column", "target_value", "positives", "train_rows", "test_rows", "accuracy", "position")
 
 
+def sales_region_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each genre in each region, as shares of the region's and of the genre's units."""
+    sums = _sales(spark, data_dir).groupBy("Genre").agg(*(F.sum(c).alias(c) for c in REGIONS))
+    cells = sums.select("Genre", F.inline(F.array(*(
+        F.struct(F.lit(c).alias("region"), F.col(c).alias("units")) for c in REGIONS))))
+    in_region, in_genre = (F.sum("units").over(Window.partitionBy(c)) for c in ("region", "Genre"))
+    return cells.select("Genre", "region", "units",
+                        F.when(in_region != 0, F.col("units") / in_region).alias("share_of_region"),
+                        F.when(in_genre != 0, F.col("units") / in_genre).alias("share_of_genre"))
+
+
+def sales_top_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold by every combination of one, two or three of platform, genre and publisher, ranked.
+
+    NULL stands for an attribute that is not part of the combination.
+    """
+    names = ["Platform", "Genre", "Publisher"]
+    cube = _imputed(spark, data_dir).cube(*names).agg(
+        F.grouping_id(*names).alias("left_out"), F.count("*").alias("titles"), F.sum("Global_Sales").alias("units"))
+    whole = cube.where("left_out = 7").select(F.col("units").alias("total"))
+    sums = cube.where("left_out < 7").join(F.broadcast(whole), how="cross").withColumn(
+        "Global_Sales", F.round("units", 2))
+    order = Window.partitionBy("left_out").orderBy(F.col("Global_Sales").desc())
+    return sums.select(*names, "titles", "Global_Sales",
+                       F.when(F.col("total") != 0, F.col("units") / F.col("total")).alias("share"),
+                       F.rank().over(order).cast("long").alias("position"))
+
+
 def sales_kmeans(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 50, seed: int = 1) -> DataFrame:
     """k-means of titles on the four unscaled regional sales; centres, sizes and costs."""
     raw = _sales(spark, data_dir).select(*REGIONS)
@@ -567,3 +591,25 @@ scored AS (
   FROM rc LEFT JOIN f fa ON fa.items = rc.a JOIN f fc ON fc.items = rc.c)
 SELECT * FROM scored WHERE confidence >= 0.6 AND lift >= 0.2
 """
+
+SALES_REGION_SHARE_BY_GENRE_SQL = """
+WITH cells AS (
+  SELECT Genre, region, sum(units) AS units
+  FROM (UNPIVOT (SELECT Genre, NA_Sales, EU_Sales, JP_Sales, Other_Sales FROM game_sales)
+        ON NA_Sales, EU_Sales, JP_Sales, Other_Sales INTO NAME region VALUE units)
+  GROUP BY ALL)
+SELECT Genre, region, units, units / nullif(sum(units) OVER (PARTITION BY region), 0) AS share_of_region,
+       units / nullif(sum(units) OVER (PARTITION BY Genre), 0) AS share_of_genre
+FROM cells
+"""
+
+SALES_TOP_COMBINATIONS_SQL = f"""
+WITH i AS ({IMPUTED_SALES_SQL}), c AS (
+  SELECT Platform, Genre, Publisher, grouping(Platform, Genre, Publisher) AS left_out, count(*) AS titles,
+         round(sum(Global_Sales), 2) AS Global_Sales,
+         sum(Global_Sales) / (SELECT nullif(sum(Global_Sales), 0) FROM i) AS share
+  FROM i GROUP BY CUBE (Platform, Genre, Publisher))
+SELECT Platform, Genre, Publisher, titles, Global_Sales, share,
+       rank() OVER (PARTITION BY left_out ORDER BY Global_Sales DESC) AS position
+FROM c WHERE left_out < 7
+"""

@@ -8,7 +8,7 @@ drops responses whose currency has no rate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.amounts import amount_outcome, clamp_min, parse_amount
@@ -98,6 +98,32 @@ def gender_pay(cleaned: DataFrame) -> DataFrame:
     return means.join(medians, "Gender")
 
 
+def satisfaction_score(answer: Column) -> Column:
+    """The number from 1 to 10 that an answer is or begins with ('10 - Highest'); NULL for any other."""
+    return F.nullif(F.regexp_extract(F.trim(answer), r"^(10|[1-9])( [\s\S]*)?$", 1), F.lit("")).cast("int")
+
+
+def survey_job_satisfaction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay and job satisfaction per gender, against those of men, and how far the two go together."""
+    answers = read_table(spark, data_dir, "survey_background").select(
+        "respondent_id", satisfaction_score(F.col("JobSatisfaction")).alias("score")).where("score is not null")
+    rows = _cleaned(spark, data_dir).where(F.col("Gender").isin(GENDERS)).join(answers, "respondent_id")
+    constant = (F.min("score") == F.max("score")) | (F.min("Salary") == F.max("Salary"))
+    means = rows.groupBy("Gender").agg(
+        F.avg("score").alias("mean_satisfaction"), F.avg("Salary").alias("mean_salary"),
+        F.when(~constant, F.corr("score", "Salary")).alias("correlation"))
+    pay = means.join(group_quantiles(rows, ["Gender"], "Salary", {"median_salary": 0.5}), "Gender")
+
+    def of_men(name: str) -> Column:  # four rows at most
+        return F.max(F.when(F.col("Gender") == "Male", F.col(name))).over(Window.partitionBy())
+
+    return pay.select("Gender", "rows", "mean_satisfaction",
+                      (F.col("mean_satisfaction") - of_men("mean_satisfaction")).alias("satisfaction_gap"),
+                      "mean_salary", "median_salary",
+                      (F.col("median_salary") / F.nullif(of_men("median_salary"), F.lit(0.0))).alias("pay_ratio"),
+                      "correlation")
+
+
 def gender_pay_report(cleaned: DataFrame) -> DataFrame:
     """Gender pay as money, highest unrounded mean first."""
     pay = gender_pay(cleaned)
@@ -432,3 +458,19 @@ COUNTRY_MEDIAN_SALARY_SQL = f"""
 WITH clean AS ({CLEAN_SURVEY_SQL})
 SELECT Country, {_money_sql('median(Salary)')} AS Median_Salary FROM clean GROUP BY Country
 """
+
+SURVEY_JOB_SATISFACTION_GAP_SQL = f"""
+WITH clean AS ({CLEAN_SURVEY_SQL}),
+scored AS (
+  SELECT respondent_id, TRY_CAST(regexp_extract(trim(JobSatisfaction, ' '), '^(10|[1-9])( .*)?$', 1) AS INTEGER) AS score
+  FROM survey_background),
+g AS (
+  SELECT Gender, count(*) AS rows, avg(score) AS sat, avg(Salary) AS pay, median(Salary) AS mid,
+         CASE WHEN min(score) < max(score) AND min(Salary) < max(Salary) THEN corr(score, Salary) END AS correlation
+  FROM clean JOIN scored USING (respondent_id)
+  WHERE score IS NOT NULL AND Gender IN ({", ".join("'" + g + "'" for g in GENDERS)})
+  GROUP BY 1)
+SELECT Gender, rows, sat, sat - (SELECT sat FROM g WHERE Gender = 'Male'), pay, mid,
+       mid / nullif((SELECT mid FROM g WHERE Gender = 'Male'), 0), correlation
+FROM g
+"""

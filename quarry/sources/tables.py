@@ -26,6 +26,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("submitted_at", T.TimestampType()),
         T.StructField("loaded_at", T.TimestampType()),
     ]),
+    "survey_background": T.StructType([
+        T.StructField("respondent_id", T.LongType()),
+        T.StructField("FormalEducation", T.StringType()),
+        T.StructField("JobSatisfaction", T.StringType()),
+    ]),
     "currency_rates": T.StructType([
         T.StructField("id", T.IntegerType()),
         T.StructField("originCountry", T.StringType()),

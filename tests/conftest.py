@@ -8,8 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["survey_responses", "currency_rates", "game_sales", "contest_train", "contest_test",
-          "contest_template", "abstracts", "word_vectors", "lemma_forms"]
+TABLES = ["survey_responses", "survey_background", "currency_rates", "game_sales", "contest_train",
+          "contest_test", "contest_template", "abstracts", "word_vectors", "lemma_forms"]
 
 
 def data_root() -> str:

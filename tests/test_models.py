@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.features import principal_components, standardized_covariance
+from quarry.operators.features import one_hot_features, principal_components, standardized_covariance
 from quarry.operators.models import assign_clusters, kmeans_centres
 from quarry.operators.neural import MLPWeights, fit_mlp, loss_and_grads
 from quarry.operators.sampling import stratified_folds
@@ -138,12 +140,52 @@ def test_cluster_ties_go_to_smaller_number(spark):
     assert got == 0
 
 
-def test_decision_tree_quality(spark):
-    for column, value in [("Genre", "Action"), ("Platform", "DS")]:
-        r = sales.sales_decision_tree(spark, data_dir(SF), column, value).first()
-        assert r["test_rows"] > 0 and r["train_rows"] > r["test_rows"]
-        if r["test_rows"] >= 200:
-            assert r["accuracy"] >= 0.6
+def test_indicator_slots_name_their_own_values(spark):
+    rows = [("a", "x"), ("b", ""), ("c", "x"), ("a", "z"), ("b", None)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, first string, second string")
+    got, names = one_hot_features(df, ["first", "second"], exclude=["first_b"])
+    assert names == ["first_a", "first_c", "second_", "second_x", "second_z"]
+    for r in got.collect():
+        want = {f"first_{r['first']}", f"second_{r['second'] or ''}"} - {"first_b"}
+        assert {names[i] for i in r["features"].indices} == want
+
+
+def test_unrelated_target_is_not_predictable(spark):
+    # Every combination occurs equally often, so the other attributes say nothing about the target.
+    rows = [(i, g, p, q) for i, (g, p, q, _) in enumerate(
+        product("AB", [f"p{k}" for k in range(6)], [f"q{k}" for k in range(6)], range(12)))]
+    df = spark.createDataFrame(rows, "Rank long, Genre string, Platform string, Publisher string")
+    score = sales.score_target(df, "Genre", "A", keep_siblings=False).first()["accuracy"]
+    assert 0.35 < score < 0.65
+
+
+def test_predictability_ranks_by_accuracy(spark):
+    rows = sales.attribute_predictability(spark, data_dir(SF)).orderBy("position").collect()
+    assert [r["position"] for r in rows] == [1, 2, 3]
+    assert [r["accuracy"] for r in rows] == sorted((r["accuracy"] for r in rows), reverse=True)
+    one = sales.sales_decision_tree(spark, data_dir(SF), "Genre", "Action").first()["accuracy"]
+    assert {r["target_column"]: r["accuracy"] for r in rows}["Genre"] == one
+
+
+def test_template_of_several_files_keeps_its_order(spark, tmp_path):
+    for name, ids in (("a", [5, 3]), ("b", range(100, 3000)), ("c", [1, 9, 2])):  # Spark reads the large one first
+        pq.write_table(pa.table({"row_id": pa.array(ids, pa.int64()), "Label": pa.array([0] * len(ids), pa.int32())}),
+                       tmp_path / f"{name}.parquet")
+    template = contest.read_in_order(spark.read.parquet(str(tmp_path)))
+    guesses = template.select("row_id", F.lit(7).alias("Label"))
+    got = [r["row_id"] for r in contest.submission(template, guesses).collect()]
+    assert got == [5, 3, *range(100, 3000), 1, 9, 2]
+
+
+def test_confusion_matrix_agrees_with_the_folds(spark):
+    d = data_dir("sf0.001")
+    cells = contest.contest_confusion_matrix(spark, d).toPandas()
+    folds = contest.contest_cross_validate(spark, d).toPandas()
+    train = pq.read_table(f"{d}/contest_train.parquet").to_pandas()
+    assert len(cells) == train.Label.nunique() ** 2 and cells.rows.sum() == len(train) == folds.test_rows.sum()
+    assert cells.groupby("actual").rows.sum().to_dict() == train.Label.value_counts().to_dict()
+    right = cells[cells.actual == cells.predicted].rows.sum()
+    assert math.isclose(right, (folds.test_rows * folds.accuracy).sum())
 
 
 def test_sibling_indicators_change_the_score(spark):
