@@ -14,6 +14,8 @@ from quarry.llm.tables import load, stage
 
 #: Vectors compared in one tile.
 TILE = 2048
+#: Vectors whose collisions are counted at once; their counts stay in the processor's cache.
+QUERIES = 128
 #: Random directions that vectors are projected on.
 PROJECTIONS = 16
 #: Share of the pairs just at the least similarity that must reach the collision count.
@@ -39,18 +41,22 @@ def colliding_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndar
     window, enough = window_and_count(least)
     directions = np.random.default_rng(SEED).standard_normal((a.shape[1], PROJECTIONS))
     ours, theirs = a @ directions, b @ directions
-    counts = np.zeros((len(b), len(a)), dtype=np.uint8)
-    for k in range(PROJECTIONS):
-        order = np.argsort(ours[:, k])
-        low, high = (np.searchsorted(ours[order, k], theirs[:, k] + w, side=s)
-                     for w, s in ((-window, "left"), (window, "right")))
-        inside = np.zeros((len(b), len(a)), dtype=np.uint8)
-        for row, i, j in zip(inside, low.tolist(), high.tolist()):
-            row[i:j] = 1
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        counts += inside.take(back, axis=1)
-    j, i = np.nonzero(counts >= enough)
+    order = np.argsort(ours, axis=0)
+    rank = np.argsort(order, axis=0).astype(np.uint32)
+    low, high = (np.stack([np.searchsorted(ours[order[:, k], k], theirs[:, k] + w, side=s) for k in range(PROJECTIONS)])
+                 .astype(np.uint32) for w, s in ((-window, "left"), (window, "right")))
+    if len(a) < 1 << 16:
+        rank, low, high = (x.astype(np.uint16) for x in (rank, low, high))
+    found = []
+    for at in range(0, len(b), QUERIES):
+        part = slice(at, at + QUERIES)
+        counts = np.zeros((len(a), len(b[part])), dtype=np.uint8)
+        for k in range(PROJECTIONS):
+            # Unsigned, so a place before the window is as far off as one behind it.
+            counts += rank[:, k, None] - low[k, part] < high[k, part] - low[k, part]
+        i, j = np.nonzero(counts >= enough)
+        found.append((i, j + at))
+    i, j = (np.concatenate([f[x] for f in found]) for x in (0, 1))
     close = np.zeros(len(i), dtype=bool)
     for at in range(0, len(i), 1 << 16):
         part = slice(at, at + (1 << 16))
