@@ -52,8 +52,8 @@ def hypergeometric(u: Column, population: Column, marked: Column, drawn: Column)
                            lambda s: s[result])
 
     bounds = F.struct(low.cast("long").alias("low"), high.cast("long").alias("high"))
-    return _let(bounds, lambda b: b["low"] + F.least(
-        b["high"] - b["low"], run(b, u * run(b, F.lit(-1.0), "total"), "below")))
+    return _let(bounds, lambda b: _let(u * run(b, F.lit(-1.0), "total"), lambda goal: b["low"] + F.least(
+        b["high"] - b["low"], run(b, goal, "below"))))
 
 
 def _split(quota: Column, rows: Column, *seeds: Column) -> Column:
