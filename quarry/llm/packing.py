@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ WIDTHS = 60 // COUNTS
 ESCAPE = 15
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 16
-#: Encoded pieces of text that a worker process remembers before it starts afresh.
+#: Encoded words that a worker process remembers before it starts afresh.
 REMEMBERED = 500_000
 
 
@@ -79,29 +81,80 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return out
 
 
-#: Places where a single space stands between two words.  No token of a byte-level vocabulary crosses
-#: one from the left, so the parts can be encoded one by one.
-_BREAKS = regex.compile(r"(?<=\S) (?=\S)")
-_known: dict[str, np.ndarray] = {}
-_tokenizers: dict[str, Tokenizer] = {}
+#: How byte-level vocabularies cut a text before merging: contractions, then runs of letters, digits, other signs
+#: and white space, each with one space before it.
+_PARTS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def _byte_signs() -> np.ndarray:
+    """The sign that stands for each byte: its Latin-1 character if that is visible, else one from 256 on."""
+    signs = np.arange(256, dtype="<u4")
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    signs[hidden] = 256 + np.arange(len(hidden))
+    signs[255] = ord("\n")
+    return signs
+
+
+class WordEncoder:
+    """Ids of whole texts by the BPE model of a byte-level tokenizer, which sees each distinct part of a word once.
+
+    No part crosses a single space between two words from the left, so words are encoded one by one and
+    remembered.  Texts with other white space beside a space are cut as a whole.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        stated = json.loads(definition)
+        cut = stated["pre_tokenizer"] or {}
+        self.special = [t["content"] for t in stated["added_tokens"]]
+        if (cut.get("type") != "ByteLevel" or cut["add_prefix_space"] or not cut.get("use_regex", True)
+                or stated["normalizer"] or any(regex.search(r"\s", t) for t in self.special)):
+            raise ValueError("not a plain byte-level tokenizer")
+        self.model, self.signs = self.tokenizer.model, _byte_signs()
+        self.words: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+            self.parts.clear()
+        split = [t.split(" ") for t in texts]
+        new = list(set().union(*split).difference(self.words))
+        self.words.update(zip(new, self._cut([" " + w for w in new])))
+        self.words.update((w, None) for w in new if not w or w[0].isspace() or w[-1].isspace())
+        firsts = self._cut([words[0] for words in split])
+        found = [list(map(self.words.__getitem__, words[1:])) for words in split]
+        for at, ids in enumerate(found):
+            if None in ids or ids and self.words[split[at][0]] is None:  # other white space beside a space
+                firsts[at], found[at] = self._cut([texts[at]])[0], []
+        return [np.frombuffer(first + b"".join(ids), dtype="<u4") for first, ids in zip(firsts, found)]
+
+    def _cut(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, part by part; texts that name a special token go to the tokenizer as they are."""
+        cut = [[t] if t[1:].isalpha() and t[0] == " " else _PARTS.findall(t) for t in texts]
+        self._merge(list(set().union(*cut).difference(self.parts)))
+        ids = [self.parts[c[0]] if len(c) == 1 else b"".join([self.parts[p] for p in c]) for c in cut]
+        for special in self.special:
+            for at in [i for i, t in enumerate(texts) if special in t]:
+                ids[at] = array("I", self.tokenizer.encode(texts[at], add_special_tokens=False).ids).tobytes()
+        return ids
+
+    def _merge(self, parts: list[str]) -> None:
+        """Let the model merge the bytes of new parts, written in its signs (255, never in UTF-8, stands between them)."""
+        raw = np.frombuffer(b"\xff".join([p.encode() for p in parts]), dtype=np.uint8)
+        for part, signs in zip(parts, self.signs[raw].tobytes().decode("utf-32-le").split("\n")):
+            self.parts[part] = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+
+
+_encoders: dict[str, WordEncoder] = {}
 
 
 def token_ids(texts: list[str], definition: str) -> list[np.ndarray]:
-    """Ids of whole texts by the tokenizers library, which sees each distinct part once."""
-    if definition not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _tokenizers.clear()
-        _known.clear()
-        _tokenizers[definition] = Tokenizer.from_str(definition)
-    if len(_known) > REMEMBERED:
-        _known.clear()
-    split = [_BREAKS.sub("\0 ", t).split("\0") if "\0" not in t else [t] for t in texts]
-    new = list(set().union(*split).difference(_known))
-    for at in range(0, len(new), 4096):
-        part = new[at:at + 4096]
-        found = _tokenizers[definition].encode_batch_fast(part, add_special_tokens=False)
-        _known.update((t, np.array(e.ids, dtype="<u4").tobytes()) for t, e in zip(part, found))
-    return [np.frombuffer(b"".join([_known[p] for p in parts]), dtype="<u4") for parts in split]
+    """Ids of whole texts by the tokenizer that ``definition`` (JSON) states; a worker process keeps its encoder."""
+    if definition not in _encoders:
+        _encoders.clear()
+        _encoders[definition] = WordEncoder(definition)
+    return _encoders[definition].encode(texts)
 
 
 def write_token_blocks(docs: DataFrame, path: str, definition: str, end_id: int = 0, id_col: str = "doc_id",
