@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from array import array
 
 import numpy as np
@@ -12,7 +11,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from quarry.llm.tables import load
@@ -36,7 +34,7 @@ def pack(ids: np.ndarray) -> np.ndarray:
     from word to word is a loop.
     """
     n = len(ids)
-    need = np.searchsorted(2 ** np.arange(1, 61, dtype=np.uint64), ids, side="right") + 1
+    need = np.maximum(np.frexp(ids.astype(np.float64))[1], 1)  # rounding may ask for one bit more, never for less
     padded = np.concatenate([need, np.full(60, 99)]).astype(np.uint8)
     best = np.full(n, ESCAPE, dtype=np.uint8)
     widest, width = padded, 1  # widest[i]: the most bits among ``width`` ids from i
@@ -120,8 +118,11 @@ class WordEncoder:
             self.parts.clear()
         split = [t.split(" ") for t in texts]
         new = list(set().union(*split).difference(self.words))
-        self.words.update(zip(new, self._cut([" " + w for w in new])))
-        self.words.update((w, None) for w in new if not w or w[0].isspace() or w[-1].isspace())
+        plain = [w for w in new if w.isalpha()]  # a single part each
+        self._merge([" " + w for w in plain], self.words, plain)
+        mixed = [w for w in new if not w.isalpha()]
+        self.words.update(zip(mixed, self._cut([" " + w for w in mixed])))
+        self.words.update((w, None) for w in mixed if not w or w[0].isspace() or w[-1].isspace())
         firsts = self._cut([words[0] for words in split])
         found = [list(map(self.words.__getitem__, words[1:])) for words in split]
         for at, ids in enumerate(found):
@@ -131,19 +132,23 @@ class WordEncoder:
 
     def _cut(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, part by part; texts that name a special token go to the tokenizer as they are."""
-        cut = [[t] if t[1:].isalpha() and t[0] == " " else _PARTS.findall(t) for t in texts]
-        self._merge(list(set().union(*cut).difference(self.parts)))
-        ids = [self.parts[c[0]] if len(c) == 1 else b"".join([self.parts[p] for p in c]) for c in cut]
+        cut = list(map(_PARTS.findall, texts))
+        new = list(set().union(*cut).difference(self.parts))
+        self._merge(new, self.parts, new)
+        ids = [b"".join([self.parts[p] for p in c]) for c in cut]
         for special in self.special:
             for at in [i for i, t in enumerate(texts) if special in t]:
                 ids[at] = array("I", self.tokenizer.encode(texts[at], add_special_tokens=False).ids).tobytes()
         return ids
 
-    def _merge(self, parts: list[str]) -> None:
-        """Let the model merge the bytes of new parts, written in its signs (255, never in UTF-8, stands between them)."""
+    def _merge(self, parts: list[str], known: dict[str, bytes | None], names: list[str]) -> None:
+        """Let the model merge each part's bytes, written in its signs, and keep the ids in ``known`` by name.
+
+        The byte 255, which UTF-8 never has, stands between parts.
+        """
         raw = np.frombuffer(b"\xff".join([p.encode() for p in parts]), dtype=np.uint8)
-        for part, signs in zip(parts, self.signs[raw].tobytes().decode("utf-32-le").split("\n")):
-            self.parts[part] = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+        for name, signs in zip(names, self.signs[raw].tobytes().decode("utf-32-le").split("\n")):
+            known[name] = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -199,8 +204,11 @@ def write_token_blocks(docs: DataFrame, path: str, definition: str, end_id: int
     blocks.withColumn("part", F.spark_partition_id()).write.parquet(path)
 
 
-def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the files at ``path``: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids``."""
+def read_token_blocks(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """Every document of the files at ``path``: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids``.
+
+    With ``as_bytes``, ``ids`` is binary, four little-endian bytes an id, which is far cheaper to pass on.
+    """
     blocks = spark.read.parquet(path)
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)
     # Only sizes are summed up in one place: a number per part, then per block of a part.
@@ -217,18 +225,16 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
             for doc_ids, sizes, words, start in zip(*(batch[c].to_pylist() for c in ("doc_ids", "sizes", "words", "start"))):
                 ids = unpack(np.frombuffer(words, "<u8")).astype(np.uint32)
                 ends = np.concatenate([[0], np.cumsum(sizes)])
+                if as_bytes:
+                    found = pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+                else:
+                    found = pa.LargeListArray.from_arrays(ends, pa.array(ids.astype(np.int64))).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), pa.array(start + ends[:-1]), pa.array(sizes, pa.int64()),
-                     pa.LargeListArray.from_arrays(ends, pa.array(ids.astype(np.int64))).cast(pa.list_(pa.int64()))],
+                    [pa.array(doc_ids, pa.int64()), pa.array(start + ends[:-1]), pa.array(sizes, pa.int64()), found],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
     return blocks.join(starts, ["part", "block"]).select("doc_ids", "sizes", "words", "start").mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, ids array<long>")
-
-
-@F.arrow_udf(T.LongType())
-def _crc32(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in ids], pa.int64())
+        decode, f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<long>'}")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -237,4 +243,5 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
         definition = f.read()
     path = scratch_path(spark, "token-blocks")
     write_token_blocks(load(spark, data_dir, "documents"), path, definition)
-    return read_token_blocks(spark, path).select("doc_id", "start", "n_tokens", _crc32("ids").alias("ids_crc32"))
+    return read_token_blocks(spark, path, as_bytes=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
