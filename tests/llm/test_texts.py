@@ -132,6 +132,17 @@ def test_packed_words_round_trip():
     assert len(packing.pack(np.zeros(600, np.uint64))) == 10
 
 
+def test_token_ids_equal_the_library():
+    """Random strings of white space, contractions, special tokens and letters of several scripts."""
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
+        definition = f.read()
+    draw, library = random.Random(3), Tokenizer.from_str(definition)
+    signs = [*"aab  \n\t.,'’12é\x1c\x85\xa0 ßΩ中😀_-²\r\0", "'s", "'ll", " 're", "<|endoftext|>"]
+    texts = ["", " ", "  ", "a "] + ["".join(draw.choices(signs, k=draw.randint(1, 25))) for _ in range(5000)]
+    for text, ids in zip(texts, packing.token_ids(texts, definition)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_token_files(spark, odd_docs, no_docs, tmp_path):
     with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
