@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import smallest_reachable
-from quarry.llm.tables import load, stage
+from quarry.llm.tables import load, packed, stage, unpacked
 
 #: A fingerprint's population count is taken over each of its four 16-bit parts.
 PARTS = 4
@@ -109,12 +109,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Documents with one left of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Of rows that repeat that id, one stays.
+    Null ids count as the largest.  Rows are told apart by a number of their own, so documents that
+    repeat an id, or have none, stay unless their texts are near-duplicates.
     """
-    groups = near_duplicates(docs, shingle, radius)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return (docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    rows = stage(packed(docs).withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+    rank = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "number")
+    groups = near_duplicates(rows.select(rank.alias("rank"), "row.text"), shingle, radius, "rank")
+    kept = groups.filter(F.col("rank.number") == F.col("component_id.number")).select("rank.number")
+    return unpacked(rows.join(kept, "number", "left_semi"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 
 from quarry.llm import repeats, simhash, suffixes, vectors
 from quarry.llm.components import smallest_reachable
-from tests.llm.conftest import texts_of
+from tests.llm.conftest import prose, texts_of
 
 
 def groups(ids, linked) -> dict[int, int]:
@@ -48,6 +48,15 @@ def test_simhash_groups(odd_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_unrelated_documents_stay_whatever_their_ids(spark):
+    texts = [prose(seed, 60) for seed in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[4]),
+            (9, texts[4]), (8, texts[4]), (None, texts[5]), (None, texts[5])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]),
+                                                 (8, texts[4]), (None, texts[5])])
+
+
 def test_fingerprint_links_are_exact(spark):
     rng = random.Random(5)
     base = [rng.getrandbits(64) for _ in range(30)]
