@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +13,17 @@ from pyspark.sql import types as T
 from quarry.llm.arrays import LOWER, mixed, slices, span_hashes, word_spans
 from quarry.llm.tables import load
 
-#: Word positions that each seed compares; the others may hold any word.
-SEEDS = ((0, 1, 2, 5, 7, 9), (0, 2, 3, 6, 8, 9), (0, 1, 4, 5, 6, 9), (0, 3, 4, 7, 8, 9))
+#: Word positions that each seed compares; the others may hold any word.  Wherever words are replaced
+#: in a passage of 10 to 20 words, as many as ``AGREEMENT`` allows, one seed fits between them.
+SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 6, 9), (0, 1, 2, 5, 6, 7), (0, 1, 3, 4, 6, 7), (0, 1, 3, 5, 8, 9))
+#: Items of fewer words must stand in a text whole and unchanged.
 SPAN = 10
 #: A leak is a window of this many words (or the whole item, if shorter) ...
 WINDOW = 20
 #: ... of which at least this share agree, position by position.
 AGREEMENT = 0.8
 #: Benchmark text searched for at once; a larger benchmark is searched for in several blocks.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 
 LEAKS = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()),
@@ -40,12 +44,16 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return span_hashes(lower, starts, ends), np.searchsorted(starts, bounds)
 
 
-def _seed_keys(words: np.ndarray, seed: int) -> np.ndarray:
-    """Key of the seed laid over each run of ``SPAN`` words."""
-    n = max(0, len(words) - SPAN + 1)
-    key = np.full(n, seed + 1, dtype=np.uint64)
-    for at in SEEDS[seed]:
-        key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + words[at:at + n])
+#: Odd factors that tell apart the places of a key's words.
+_FACTORS = mixed(np.arange(1, SPAN + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _keys(words: np.ndarray, places: Sequence[int]) -> np.ndarray:
+    """Key of the words at ``places`` (ascending from 0), counted from every word that has them all after it."""
+    n = max(0, len(words) - places[-1])
+    key = np.zeros(n, dtype=np.uint64)
+    for at in places:
+        key += words[at:at + n] * _FACTORS[at]
     return key
 
 
@@ -63,22 +71,41 @@ class SeedIndex:
         self.ids = np.array(ids, dtype=np.int64)
         self.words = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
         self.first = np.concatenate(firsts)
-        keys = [_seed_keys(self.words, s) for s in range(len(SEEDS))]
-        at = np.arange(len(keys[0]))
-        whole = np.searchsorted(self.first, at, side="right") == np.searchsorted(self.first, at + SPAN - 1, side="right")
-        order = np.argsort(joined := np.concatenate([k[whole] for k in keys]), kind="stable")
-        self.keys, self.places = joined[order], np.tile(at[whole], len(SEEDS))[order]
+        sizes = np.diff(self.first)
+        #: Lengths of the items that are too short for seeds.
+        self.short = np.unique(sizes[(sizes > 0) & (sizes < SPAN)]).tolist()
+        item = np.repeat(np.arange(len(sizes)), sizes)
+        keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for seed in SEEDS:
+            key = _keys(self.words, seed)
+            at = np.flatnonzero((item[:len(key)] == item[seed[-1]:]) & (sizes[item[:len(key)]] >= SPAN))
+            keys.append(key[at])
+            places.append(at)
+        for size in self.short:
+            at = self.first[:-1][sizes == size]
+            keys.append(_keys(self.words, range(size))[at])
+            places.append(at)
+        order = np.argsort(joined := np.concatenate(keys), kind="stable")
+        self.keys, self.places = joined[order], np.concatenate(places)[order]
         #: One bit of every key's low 22 bits, to pass over most document words cheaply.
         self.seen = np.zeros(1 << 22, dtype=bool)
         self.seen[self.keys & np.uint64(len(self.seen) - 1)] = True
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (document word, benchmark word) at which some seed agrees."""
+    def hits(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (document word, benchmark word) at which some seed agrees or a short item begins.
+
+        Of a short item's places in one row, only the first counts.
+        """
         ours, theirs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for seed in range(len(SEEDS)):
-            key = _seed_keys(words, seed)
+        for places in (*SEEDS, *map(range, self.short)):
+            key = _keys(words, places)
             at = np.flatnonzero(self.seen[key & np.uint64(len(self.seen) - 1)])
             low, high = (np.searchsorted(self.keys, key[at], side=s) for s in ("left", "right"))
+            if isinstance(places, range):
+                row = np.searchsorted(first, at, side="right")
+                inside = np.flatnonzero((high > low) & (at + len(places) <= first[np.minimum(row, len(first) - 1)]))
+                once = np.unique(np.stack([row[inside], low[inside]]), axis=1, return_index=True)[1]
+                at, low, high = (x[inside[once]] for x in (at, low, high))
             n = high - low
             ours.append(np.repeat(at, n))
             theirs.append(self.places[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
@@ -89,7 +116,7 @@ class SeedIndex:
         found: list[list[dict]] = []
         for _, data, bounds in slices(texts):
             words, first = _words(data, bounds)
-            ours, theirs = self.hits(words)
+            ours, theirs = self.hits(words, first)
             row = np.searchsorted(first, ours, side="right") - 1
             item = np.searchsorted(self.first, theirs, side="right") - 1
             # One alignment of a row with an item is checked once, however many seeds agree on it.
@@ -125,8 +152,9 @@ def leaks_of(items: DataFrame, text_col: str = "text") -> Column:
     punctuation and white space do not matter.  Documents are not shuffled, so a passage that very
     many of them share costs no more than another.
 
-    Null and empty texts hold nothing; benchmark items without text or with fewer than ``SPAN``
-    words are too short to tell from chance and match nothing; equal items are reported each.
+    Null and empty texts hold nothing, and benchmark items without words match nothing.  Items of fewer
+    than ``SPAN`` words are found where all their words stand in order, unchanged; equal items are
+    reported each.
     """
     context = items.sparkSession.sparkContext
     items = items.select("item_id", "text")

@@ -7,9 +7,11 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -56,6 +58,25 @@ def test_leaks_despite_replaced_words(spark, odd_docs, no_docs):
     assert leaks.without_leaks(no_docs, bench).count() == 0
 
 
+def test_every_allowed_replacement_in_a_short_item_is_found():
+    words = [f"w{i}" for i in range(20)]
+    for size in range(10, 21):
+        index = leaks.SeedIndex([size], [" ".join(words[:size])])
+        changed = [[*map(lambda i: "other" if i in at else words[i], range(size))]
+                   for at in combinations(range(size), size // 5)]
+        found = index.leaks(pa.array(["so " + " ".join(c) + " end" for c in changed]))
+        assert [[(r["item_id"], r["first_word"]) for r in f] for f in found] == [[(size, 1)]] * len(changed)
+
+
+def test_items_below_the_seed_span_are_found_whole():
+    items = ["Who wrote it?", "w1 w2 w3 w4 w5 w6 w7 w8 w9", "yes", "who wrote it", "", None]
+    texts = ["yes: who wrote it, who wrote it", "who wrote", "it w1 w2 w3 w4 w5 w6 w7 w8 w9", "w1 w2 w3 w4 w5 w6 w7 w8 x",
+             None, "who wrote", "yes"]
+    found = leaks.SeedIndex(list(range(6)), items).leaks(pa.array(texts))
+    assert [[(r["item_id"], r["first_word"], r["n_words"], r["agreement"]) for r in f] for f in found] == [
+        [(0, 1, 3, 1.0), (2, 0, 1, 1.0), (3, 1, 3, 1.0)], [], [(1, 1, 9, 1.0)], [], [], [], [(2, 0, 1, 1.0)]]
+
+
 def test_pieces_equal_the_library(odd_docs, no_docs):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     table, library = pieces.read_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
