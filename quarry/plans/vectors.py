@@ -45,7 +45,7 @@ def word_vectors_export(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def word_neighbors_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k most similar stored words of every stored word, found with hyperplane-signature blocks."""
+    """The k most similar stored words of every stored word, found in the cells closest to it."""
     return approximate_neighbours(_vectors(spark, data_dir), k)
 
 

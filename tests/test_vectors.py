@@ -5,10 +5,11 @@ from __future__ import annotations
 import glob
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quarry.operators.vectors import analogy_search
+from quarry.operators.vectors import analogy_search, approximate_neighbours
 from quarry.plans import vectors
 from tests.conftest import data_dir
 
@@ -65,3 +66,22 @@ def test_neighbours_recall_and_exact_similarity(spark):
     assert np.mean(recall) >= 0.9
     exact_sims = np.array([sims[idx[a], idx[b]] for a, b in zip(got.word, got.neighbor)])
     assert np.allclose(got.similarity.to_numpy(), exact_sims, rtol=1e-5)
+
+
+def test_neighbours_recall_holds_for_a_large_vocabulary(spark, scratch_dir):
+    stored = np.vstack(pq.read_table(f"{data_dir(SF)}/word_vectors.parquet").to_pandas().vector.to_numpy())
+    rng = np.random.default_rng(3)
+    grown = stored[rng.integers(0, len(stored), 50_000)]
+    grown = (grown + rng.standard_normal(grown.shape) * 0.5 * stored.std()).astype(np.float32)
+    path = f"{scratch_dir}/large-vocabulary.parquet"
+    pq.write_table(pa.table({"word": [f"w{i}" for i in range(len(grown))], "vector": list(grown)}), path)
+    found = approximate_neighbours(spark.read.parquet(path)).toPandas()
+    assert len(found) == 10 * len(grown)
+    units = grown / np.linalg.norm(grown, axis=1, keepdims=True)
+    got = found.groupby("word")["neighbor"].apply(set)
+    recall = []
+    for i in rng.integers(0, len(grown), 1000):
+        sims = units @ units[i]
+        sims[i] = -np.inf
+        recall.append(len(got[f"w{i}"] & {f"w{j}" for j in np.argpartition(-sims, 10)[:10]}) / 10)
+    assert np.mean(recall) >= 0.9
