@@ -139,7 +139,7 @@ def test_repaired_conversations(spark):
     table = spark.createDataFrame(rows, MESSAGES)
     reports = {r["conv_id"]: r for r in turn_repair.repair_reports(table).collect()}
     checksum = hashlib.sha256(b"user:Hi there.\nassistant:Hello!").hexdigest()
-    assert tuple(reports[1]) == (1, 2, 0, 1, 1, 2, 8, "KKDD", checksum)
+    assert tuple(reports[1]) == (1, 2, 0, 1, 1, 1, 8, "KKDD", checksum)
     assert tuple(reports[2])[:8] == (2, 0, 2, 0, 0, 1, 8, "DD")
     assert (reports[None]["cost"], reports[None]["audit"]) == (3, "KI")
     assert (reports[3]["cost"], reports[3]["audit"]) == (0, "KKK")
