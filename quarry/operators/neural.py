@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators._shipping import ship_by_value
+from quarry.session import checkpoint_root
 
 ship_by_value(__name__)
 
@@ -132,6 +134,92 @@ class MLPClassifierModel:
         return df.select(key, features).mapInPandas(run, f"{key} {key_type}, {output} int")
 
 
+@dataclass
+class Variant:
+    """One of several classifiers trained together: its view of the features, its penalty and the fold it never sees.
+
+    Features enter the network as ``(x - centre) @ loadings``; None leaves them as they are.
+    """
+
+    without: int
+    alpha: float = 0.5
+    centre: np.ndarray | None = None
+    loadings: np.ndarray | None = None
+
+    def inputs(self, x: np.ndarray) -> np.ndarray:
+        return x if self.loadings is None else (x - self.centre) @ self.loadings
+
+
+def held_out_classes(df: DataFrame, variants: Sequence[Variant], key: str, features: str = "features",
+                     label: str = "label", fold: str = "fold", hidden: int = 300, rounds: int = 12, local_epochs: int = 6,
+                     batch: int = 200, learning_rate: float = 1e-3, seed: int = 0, rows_per_part: int = 1000) -> DataFrame:
+    """Train all variants together, as :func:`fit_mlp` trains one, and let each classify the fold it never saw.
+
+    A round is one job for all variants: each part of about ``rows_per_part`` rows trains a copy of every
+    variant's weights, and copies are averaged by row count, in groups on the executors first.  A table of
+    fewer parts than the cluster has cores is copied for shares of the variants, so that all cores work.
+    Returns ``(variant, fold, actual, predicted)``, where ``variant`` is a place in ``variants``.
+    """
+    spark = df.sparkSession
+    size = df.agg(F.count("*"), F.max(F.size(features))).first()
+    classes = np.array(sorted(int(r[0]) for r in df.select(label).distinct().collect()))
+    rng = np.random.default_rng(seed)
+    widths = [size[1] if v.loadings is None else v.loadings.shape[1] for v in variants]
+    start = {d: _init(d, hidden, len(classes), rng) for d in sorted(set(widths))}
+    weights = [_pack(start[d]) for d in widths]
+    parts = max(1, -(-size[0] // rows_per_part))
+    shares = max(1, min(len(variants), spark.sparkContext.defaultParallelism // parts))
+    groups = math.isqrt(parts - 1) + 1
+    data = (df.select(F.col(features).alias("x"), F.col(label).alias("y"), F.col(fold).alias("fold"),
+                      F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"),
+                      F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+            .repartition(parts * shares, "part", "share").persist())
+
+    def arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (np.vstack(pdf["x"].to_numpy()).astype(float), np.searchsorted(classes, pdf["y"].to_numpy()),
+                pdf["fold"].to_numpy())
+
+    def trainer(weights: list[bytes], step: int):
+        def train(pdf: pd.DataFrame) -> pd.DataFrame:
+            (x, y, folds), part, share = arrays(pdf), int(pdf["part"].iloc[0]), int(pdf["share"].iloc[0])
+            out = []
+            for i in range(share, len(variants), shares):
+                seen = folds != variants[i].without
+                if seen.any():
+                    trained = local_adam(_unpack(weights[i]), variants[i].inputs(x[seen]), y[seen], variants[i].alpha,
+                                         local_epochs, batch, learning_rate, np.random.default_rng([seed, step, part]))
+                    out.append((i, part % groups, int(seen.sum()), _pack(trained)))
+            return pd.DataFrame(out, columns=["variant", "part", "n", "w"])
+
+        return train
+
+    def average(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _averaged(pdf).assign(variant=pdf["variant"].iloc[0])[["variant", "part", "n", "w"]]
+
+    def classify(pdf: pd.DataFrame) -> pd.DataFrame:
+        (x, y, folds), share, out = arrays(pdf), int(pdf["share"].iloc[0]), []
+        for i in range(share, len(variants), shares):
+            held = folds == variants[i].without
+            if held.any():
+                found = _forward(_unpack(weights[i]), variants[i].inputs(x[held]))[1].argmax(axis=1)
+                out.append(pd.DataFrame({"variant": i, "fold": folds[held], "actual": classes[y[held]],
+                                         "predicted": classes[found]}))
+        return pd.concat(out) if out else pd.DataFrame(columns=["variant", "fold", "actual", "predicted"])
+
+    schema = "variant int, part int, n long, w binary"
+    for step in range(rounds):
+        trained = data.groupBy("part", "share").applyInPandas(trainer(list(weights), step), schema)
+        if groups > 1:
+            trained = trained.groupBy("variant", "part").applyInPandas(average, schema)
+        for i, copies in trained.toPandas().groupby("variant"):
+            weights[i] = _averaged(copies)["w"].iloc[0]
+    checkpoint_root(spark)
+    found = data.groupBy("part", "share").applyInPandas(
+        classify, "variant int, fold int, actual int, predicted int").checkpoint()
+    data.unpersist()
+    return found
+
+
 def fit_mlp(df: DataFrame, features: str = "features", label: str = "label", hidden: int = 300,
             alpha: float = 0.5, rounds: int = 12, local_epochs: int = 6, batch: int = 200,
             learning_rate: float = 1e-3, seed: int = 0, rows_per_partition: int = 1000) -> MLPClassifierModel:

@@ -8,17 +8,17 @@ Input tables: ``contest_train`` (row_id, f00..f31, Label), ``contest_test`` (row
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.features import column_moments, principal_components, project, standardize, standardized_covariance
-from quarry.operators.neural import fit_mlp
+from quarry.operators.features import (centred_grams, column_moments, moments_of_gram, principal_components, project,
+                                       standardize, standardized_covariance)
+from quarry.operators.neural import Variant, fit_mlp, held_out_classes
 from quarry.operators.sampling import stratified_folds
-from quarry.session import checkpoint_root, scratch_path
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,8 @@ ALPHA = 0.5
 FOLDS = 10
 FOLD_SEED = 43
 MODEL_SEED = 0
+#: Shares of variance to keep, each with the classifier's penalty, that model selection compares.
+SETTINGS = ((0.5, ALPHA), (VARIANCE_SHARE, ALPHA), (0.9, ALPHA), (1.0, ALPHA))
 
 
 def feature_columns(train: DataFrame) -> list[str]:
@@ -129,25 +131,10 @@ def contest_mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out_predictions(projected: DataFrame, folds: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
-    """``(fold, actual, predicted)`` of every training row, predicted by the model fitted without its fold.
-
-    The fold fits are independent, so they are submitted from driver threads and run side by side.
-    """
-    rows = projected.where(F.col("set") == "train").join(folds.select("row_id", "fold"), "row_id").cache()
-
-    def predict(f: int) -> DataFrame:
-        held = rows.where(F.col("fold") == f)
-        found = _fit(rows.where(F.col("fold") != f), seed).predict(held, "row_id", "components", "predicted")
-        return found.join(held.select("row_id", "fold", F.col("Label").alias("actual")), "row_id").select(
-            "fold", "actual", "predicted")
-
-    fold_ids = sorted(int(r[0]) for r in rows.select("fold").distinct().collect())
-    with ThreadPoolExecutor(max_workers=len(fold_ids)) as pool:
-        found = reduce(DataFrame.unionByName, pool.map(predict, fold_ids))
-    checkpoint_root(projected.sparkSession)
-    found = found.checkpoint()
-    rows.unpersist()
-    return found
+    """``(fold, actual, predicted)`` of every training row, predicted by the model fitted without its fold."""
+    rows = projected.where(F.col("set") == "train").join(folds.select("row_id", "fold"), "row_id")
+    variants = [Variant(int(r[0]), ALPHA) for r in folds.select("fold").distinct().collect()]
+    return held_out_classes(rows, variants, "row_id", "components", "Label", hidden=HIDDEN, seed=seed).drop("variant")
 
 
 def cross_validate(projected: DataFrame, folds: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
@@ -184,6 +171,45 @@ def contest_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(projected, folds)
 
 
+def model_selection(train: DataFrame, folds: DataFrame, settings: Sequence[tuple[float, float]] = SETTINGS,
+                    seed: int = MODEL_SEED) -> DataFrame:
+    """Cross-validated accuracy of each setting ``(share of variance to keep, penalty)``, best first by ``position``.
+
+    For each fold, means, deviations, principal components and classifier come from the other folds alone.
+    One pass gives the Gram matrix of every fold; the sum without a fold's own gives its components.  A
+    share of 1 keeps all components.  All classifiers are trained together.
+    """
+    cols = feature_columns(train)
+    rows = train.join(folds.select("row_id", "fold"), "row_id").select(
+        "row_id", "Label", "fold", *cols, F.array(*cols).alias("features"))
+    shift, _ = column_moments(train, cols)
+    grams = centred_grams(rows, cols, shift, "fold")
+    variants = []
+    for share, alpha in settings:
+        for fold in grams:
+            n, s, g = (sum(grams[other][i] for other in grams if other != fold) for i in range(3))
+            mean, std, cov = moments_of_gram(n, s, g, shift)
+            _, _, loadings = principal_components(cov, share if share < 1 else np.inf)
+            scale = np.where(std > 0, 1 / np.where(std > 0, std, 1.0), 0.0)
+            variants.append(Variant(fold, alpha, mean, scale[:, None] * loadings.T))
+    found = held_out_classes(rows, variants, "row_id", label="Label", hidden=HIDDEN, seed=seed)
+    setting = F.floor(F.col("variant") / len(grams)).cast("int").alias("setting")
+    scores = (found.groupBy(setting, "fold").agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"))
+              .groupBy("setting").agg(F.avg("accuracy").alias("mean"), F.min("accuracy").alias("lowest")).collect())
+    ranked = sorted((-r["mean"], *settings[r["setting"]], r["lowest"]) for r in scores)
+    return train.sparkSession.createDataFrame(
+        [(float(share), float(alpha), -mean, lowest, i) for i, (mean, share, alpha, lowest) in enumerate(ranked, 1)],
+        "variance double, alpha double, mean_accuracy double, lowest_accuracy double, position int")
+
+
+def contest_model_selection(spark: SparkSession, data_dir: str,
+                            settings: Sequence[tuple[float, float]] = SETTINGS) -> DataFrame:
+    """Which share of feature variance to keep for the best ten-fold accuracy, no reduction included."""
+    train, _ = _sets(spark, data_dir)
+    return model_selection(train, stratified_folds(train.select("row_id", "Label"), "row_id", "Label", FOLDS, FOLD_SEED),
+                           settings)
+
+
 def read_in_order(frame: DataFrame) -> DataFrame:
     """Add ``_order`` to a frame read from Parquet files: by file name, then by row within the file.
 

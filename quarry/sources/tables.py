@@ -6,9 +6,14 @@ column that changes type upstream fails at the scan instead of deep inside a job
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: How times are written in CSV files.
+CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def _features(n: int) -> list[T.StructField]:
     return [T.StructField(f"f{i:02d}", T.DoubleType()) for i in range(n)]
@@ -82,14 +87,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multiline: bool = False) -> DataFrame:
-    """Header CSV where quoted fields may hold commas and doubled quotes.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Header CSV files, value for value: every file's first line is its header, checked against ``schema``.
 
-    Without a schema the types are inferred, which reads the files once more; pass one for large
-    inputs.  ``multiline`` allows line breaks inside quotes but stops a file from being split.
+    Quoted fields may hold commas, doubled quotes and line breaks.  An unquoted empty field is NULL, a quoted
+    one is empty text; outer spaces stay.  Times are UTC (``2017-08-07 09:30:00.000000``), whatever the
+    session's zone.  A value that does not fit its type fails the job instead of becoming NULL.  A file is read
+    by one task, since only its start tells which line breaks are quoted: deliver large tables as many files.
     """
-    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", multiline))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    # The parser hands out one mark for unquoted empty fields; a fresh one cannot also be someone's answer.
+    null_mark = f"null-{uuid.uuid4()}"
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("multiLine", True)
+            .option("lineSep", "\n").option("quote", '"').option("escape", '"').option("nullValue", null_mark)
+            .option("emptyValue", "").option("timeZone", "UTC").option("timestampFormat", CSV_TIME)
+            .option("mode", "FAILFAST").csv(path))

@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.features import one_hot_features, principal_components, standardized_covariance
+from quarry.operators.features import (centred_grams, moments_of_gram, one_hot_features, principal_components,
+                                       standardized_covariance)
 from quarry.operators.models import assign_clusters, kmeans_centres
-from quarry.operators.neural import MLPWeights, fit_mlp, loss_and_grads
+from quarry.operators.neural import MLPWeights, Variant, fit_mlp, held_out_classes, loss_and_grads
 from quarry.operators.sampling import stratified_folds
 from quarry.plans import contest, sales
 from tests.conftest import data_dir
@@ -181,6 +182,7 @@ def test_confusion_matrix_agrees_with_the_folds(spark):
     d = data_dir("sf0.001")
     cells = contest.contest_confusion_matrix(spark, d).toPandas()
     folds = contest.contest_cross_validate(spark, d).toPandas()
+    assert folds.mean_accuracy.iloc[0] >= 0.7
     train = pq.read_table(f"{d}/contest_train.parquet").to_pandas()
     assert len(cells) == train.Label.nunique() ** 2 and cells.rows.sum() == len(train) == folds.test_rows.sum()
     assert cells.groupby("actual").rows.sum().to_dict() == train.Label.value_counts().to_dict()
@@ -202,3 +204,36 @@ def test_split_sizes_follow_the_sample(spark):
     assert sorted(split.Rank) == sorted(sample.Rank)
     assert split.is_test.sum() == math.ceil(0.3 * len(split))
     assert sample.label.sum() * 2 == len(sample)
+
+
+def test_nine_fold_statistics_equal_a_direct_fit(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, 3)) * [1, 1000, 1e-3] + [0, 5e5, 7]
+    x[:, 2] = np.where(np.arange(60) % 3 == 0, x[:, 2], 9.0)
+    df = spark.createDataFrame([(i % 3, *map(float, row)) for i, row in enumerate(x)], "fold int, a double, b double, c double")
+    grams = centred_grams(df, ["a", "b", "c"], x.mean(axis=0), "fold")
+    for fold in range(3):
+        rest = x[np.arange(60) % 3 != fold]
+        n, s, g = (sum(grams[other][i] for other in grams if other != fold) for i in range(3))
+        mean, std, cov = moments_of_gram(n, s, g, x.mean(axis=0))
+        assert n == 40 and np.allclose(mean, rest.mean(axis=0)) and np.allclose(std, rest.std(axis=0))
+        z = (rest - rest.mean(axis=0)) / np.where(rest.std(axis=0) > 0, rest.std(axis=0), 1)
+        assert np.allclose(cov, np.cov(z.T), atol=1e-9)
+    assert std[2] > 0 and moments_of_gram(*(grams[1][i] + grams[2][i] for i in range(3)), x.mean(axis=0))[1][2] == 0
+
+
+def test_model_selection_ranks_settings(spark):
+    d = data_dir("sf0.01")
+    got = contest.contest_model_selection(spark, d, [(0.69, 0.5), (1, 0.5), (1, 5000.0)]).orderBy("position").collect()
+    assert [r["position"] for r in got] == [1, 2, 3]
+    assert all(a["mean_accuracy"] >= b["mean_accuracy"] >= b["lowest_accuracy"] for a, b in zip(got, got[1:]))
+    scores = {(r["variance"], r["alpha"]): r["mean_accuracy"] for r in got}
+    assert scores[0.69, 0.5] >= 0.7 and scores[1, 0.5] > scores[1, 5000.0]
+
+
+def test_variants_never_learn_from_their_own_fold(spark):
+    # The label of fold 0 contradicts the other folds, so a model that has not seen it gets all of it wrong.
+    rows = [(i, [float(i % 2), 1.0 - i % 2], (i + (i % 3 == 0)) % 2, i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, label int, fold int")
+    found = held_out_classes(df, [Variant(0, 1e-3)], "id", hidden=16, rounds=4, learning_rate=0.02, rows_per_part=120)
+    assert found.count() == 100 and found.where("actual = predicted").count() == 0
