@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import LOWER, byte_view, span_hashes, word_spans
+from quarry.llm.arrays import LOWER, SLICE_BYTES, byte_view, span_hashes, word_spans
 from quarry.llm.language import id_remainder
 from quarry.llm.tables import load, stage
 
@@ -139,7 +139,7 @@ class Chunk:
         lower = LOWER[data]
         starts, ends = word_spans(lower, bounds)
         first = np.searchsorted(starts, bounds)
-        tokens = np.insert(span_hashes(lower, starts, ends), first[1:], END)
+        tokens = np.insert(_word_hashes(lower, starts, ends), first[1:], END)
         first = first + np.arange(len(first))
         words, token_word = np.unique(np.append(tokens, [START, END]), return_inverse=True)
         token_word = token_word[:-2]
@@ -149,6 +149,17 @@ class Chunk:
         return cls(words, pairs // len(words), pairs % len(words), token_pair, first)
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Content hashes of the words of a chunk, slice by slice, since hashing takes many times a text's own memory."""
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        stop = max(at + 1, int(np.searchsorted(ends, first + SLICE_BYTES, side="right")))
+        hashes[at:stop] = span_hashes(data[first:ends[stop - 1]], starts[at:stop] - first, ends[at:stop] - first)
+        at = stop
+    return hashes
+
+
 def _trie_of(words: np.ndarray, tries: int) -> np.ndarray:
     """The trie that each word belongs to; ascending like the hashes."""
     return (((words >> np.uint64(32)) * np.uint64(tries)) >> np.uint64(32)).astype(np.int64)
@@ -190,7 +201,8 @@ def _questions(tries: int):
     """For every chunk and trie: the words and pairs to look up, with their counts in training texts."""
     def ask(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
                 c = _read_chunk(row)
                 learn = np.repeat(np.array(row["learn"], dtype=bool), np.diff(c.first_token))
                 pair_counts = np.bincount(c.token_pair[learn], minlength=len(c.pair_word))
@@ -239,7 +251,8 @@ def _score(tokens: int, types: int):
     def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         found = answers.sort_by("trie")
         parts = []
-        for row in chunks.to_pylist():
+        for at in range(len(chunks)):
+            row = chunks.slice(at, 1).to_pylist()[0]
             c = _read_chunk(row)
             counts, left, shares = (np.concatenate([from_planes(x, width) for x in found[name].to_pylist()])
                                     for name, width in (("counts", 5), ("left", 2), ("shares", 2)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -243,15 +244,6 @@ class PieceTable:
         return text.replace(SPACE, " ")[1:]
 
 
-_known: dict[str, bytes] = {}
-
-
-def _remembered() -> dict[str, bytes]:
-    if len(_known) > REMEMBERED:
-        _known.clear()
-    return _known
-
-
 def read_model(path: str | None = None) -> PieceTable:
     """The BPE model at ``path`` (default: ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR)."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -268,14 +260,18 @@ def encode_texts(docs: DataFrame, table: PieceTable, text_col: str = "text", out
     shipped = docs.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for at in range(0, len(texts), 1024):
-            part = texts[at:at + 1024]
-            ids = shipped.value.encode([t or "" for t in part.to_pylist()], _remembered())
-            offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=part.is_null()))
-        return pa.concat_arrays(parts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, bytes] = {}  # words encoded so far; gone with the task
+        for texts in batches:
+            parts = [pa.array([], pa.list_(pa.int32()))]
+            for at in range(0, len(texts), 1024):
+                if len(known) > REMEMBERED:
+                    known.clear()
+                part = texts[at:at + 1024]
+                ids = shipped.value.encode([t or "" for t in part.to_pylist()], known)
+                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=part.is_null()))
+            yield pa.concat_arrays(parts)
 
     return docs.withColumn(output, encode(F.col(text_col)))
 
