@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import stats
+from quarry.operators import stats, text
 from quarry.operators.cleaning import drop_duplicate_rows, latest_per_key
 from quarry.operators.patterns import association_rules, frequent_itemsets, to_baskets
 from quarry.operators.relational import join_on_any
@@ -164,3 +164,16 @@ def test_statistics_module_median_agrees_with_python(spark):
     got = {r["g"]: r["median"] for r in stats.group_median(df, ["g"], "v").collect()}
     for g in "abc":
         assert got[g] == statistics.median([v for k, v in rows if k == g])
+
+
+def test_lemmas_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, ["mice", "ran", "mice"]), (2, []), (3, None), (4, ["cat", None, "mice"])],
+                                 "doc_id long, tokens array<string>")
+    lexicon = spark.createDataFrame([("mice", "mouse"), ("ran", "run"), (None, "x"), ("cat", None)], "form string, lemma string")
+    out = text.lemmatize(docs, lexicon)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    want = {1: ["mouse", "run", "mouse"], 2: [], 3: [], 4: ["cat", None, "mouse"]}
+    assert {r["doc_id"]: r["tokens"] for r in out.collect()} == want
+    monkeypatch.setattr(text, "BROADCAST_ROW_LIMIT", 1)
+    joined = {r["doc_id"]: r["tokens"] for r in text.lemmatize(docs, lexicon).collect()}
+    assert joined[1] == want[1] and joined[2] == joined[3] == []
