@@ -1,16 +1,17 @@
 """Keep a cleaned survey table current as answers land, in batches or as a stream.
 
-The stored table holds, per respondent, the cleaned columns of the latest delivery together with
-that delivery itself (``delivery``: ``loaded_at`` first, then the raw answer) and whether its
-currency has a rate.  Merging new rows keeps the larger ``delivery`` per respondent: the same
-rule batch cleaning applies, so merges can come in any order, can be repeated, and always end at
-the batch cleaning result.  Respondents whose latest delivery has no rate are kept in the store
-(so an older convertible delivery cannot resurface) but not shown.
+The stored table is a log of cleaned deliveries: each row holds the cleaned columns, the delivery itself
+(``delivery``: ``loaded_at`` first, then the raw answer) and whether its currency has a rate.  A merge
+appends its own rows and reads nothing.  Readers take the largest ``delivery`` per respondent: the same rule
+batch cleaning applies, so merges can come in any order, can be repeated, and always end at the batch cleaning
+result.  Once as many rows were appended as the log had after its last compaction, it is compacted to one row
+per respondent, so a row is rewritten a bounded number of times on average.  Respondents whose latest delivery
+has no rate are kept in the store (so an older convertible delivery cannot resurface) but not shown.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.survey import CLEAN_COLUMNS, convert_to_dollars, gender_pay_report
@@ -40,61 +41,62 @@ def clean_deliveries(raw: DataFrame, rates: DataFrame) -> DataFrame:
     return cleaned.select(*CLEAN_COLUMNS, "has_rate", "delivery")
 
 
-def merge_store(store: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge store rows by respondent: the row with the larger delivery wins; idempotent.
+def latest_deliveries(store: DataFrame) -> DataFrame:
+    """One row per respondent of a store: that of the largest delivery.
 
-    ``incoming`` holds at most one row per respondent (as :func:`clean_deliveries` gives).  Rows
-    with an id are merged by a full outer equi-join on ``respondent_id``; when ``store`` is a table
-    bucketed by that key, only the incoming rows are shuffled.  The row without an id (at most one
-    per side, as for any other key) is merged on its own, since a null-safe join key would no
-    longer match the buckets.  Equal deliveries keep the stored row, which then has the same
-    cleaned values.  ``store`` is read twice, so it should be a stored table (as
-    :func:`save_store` writes): chained merges of unsaved frames would double the plan each time.
+    The store is bucketed by respondent, so this reads it bucket by bucket without a shuffle.
     """
-    if store is None:
-        return incoming
     payload = [c for c in CLEAN_COLUMNS if c != "respondent_id"] + ["has_rate"]
-    columns = payload + ["delivery"]
-    known = F.col("respondent_id").isNotNull()
-    old, new = store.where(known).alias("old"), incoming.where(known).alias("new")
-    take_new = F.col("new.delivery").isNotNull() & (
-        F.col("old.delivery").isNull() | (F.col("new.delivery") > F.col("old.delivery")))
-    joined = old.join(new, F.col("old.respondent_id") == F.col("new.respondent_id"), "full")
-    merged = joined.select(
-        F.coalesce("old.respondent_id", "new.respondent_id").alias("respondent_id"),
-        *[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in columns])
-    no_id = store.where(~known).unionByName(incoming.where(~known))
-    best = no_id.groupBy("respondent_id").agg(F.max(F.struct("delivery", *payload)).alias("_best"))
-    no_id = best.select("respondent_id", *[F.col(f"_best.{c}").alias(c) for c in columns])
-    return merged.unionByName(no_id)
-
-
-def save_store(merged: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
-    """Write the store as table ``table`` bucketed by respondent (default: the shuffle partition count).
-
-    Keep the bucket count equal to the shuffle partition count of the sessions that merge into
-    the store: the incoming rows arrive hash-partitioned into that many parts, and a store with
-    a different count would be shuffled to match them.
-    """
-    spark = merged.sparkSession
-    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return save_bucketed_table(merged, table, "respondent_id", count)
+    best = store.groupBy("respondent_id").agg(F.max(F.struct("delivery", *payload)).alias("_best"))
+    return best.select("respondent_id", *[F.col(f"_best.{c}").alias(c) for c in [*payload, "delivery"]])
 
 
 def visible(store: DataFrame) -> DataFrame:
     """The cleaned table as readers see it: respondents whose latest delivery converts."""
-    return store.where("has_rate").select(*CLEAN_COLUMNS)
+    return latest_deliveries(store).where("has_rate").select(*CLEAN_COLUMNS)
+
+
+def _row_counts(spark: SparkSession, table: str) -> tuple[int, int]:
+    """Rows that the store had after its last compaction, and rows appended since."""
+    stated = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES `{table}`").collect()}
+    return int(stated.get("quarry.compacted", 0)), int(stated.get("quarry.appended", 0))
+
 
+def _note_counts(spark: SparkSession, table: str, compacted: int, appended: int) -> None:
+    spark.sql(f"ALTER TABLE `{table}` SET TBLPROPERTIES ('quarry.compacted'='{compacted}', 'quarry.appended'='{appended}')")
 
-def current_store(spark: SparkSession, table: str) -> DataFrame | None:
-    return spark.table(table) if spark.catalog.tableExists(table) else None
+
+def append_deliveries(incoming: DataFrame, table: str, buckets: int | None = None) -> None:
+    """Append cleaned deliveries to store ``table``, and compact it when it is due.
+
+    ``buckets`` (default: the shuffle partition count) is set when the table is first made.
+    """
+    spark = incoming.sparkSession
+    if not spark.catalog.tableExists(table):
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        save_bucketed_table(incoming, table, "respondent_id", count)
+        _note_counts(spark, table, spark.table(table).count(), 0)
+        return
+    spark.catalog.refreshTable(table)  # another session of this application may have appended
+    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED `{table}`").collect()}
+    count, seen = int(info["Num Buckets"]), Observation()
+    # One file a bucket, however many tasks cleaned the batch.
+    (incoming.observe(seen, F.count(F.lit(1)).alias("rows")).repartition(count, "respondent_id")
+     .write.mode("append").format("parquet").bucketBy(count, "respondent_id").saveAsTable(table))
+    compacted, appended = _row_counts(spark, table)
+    appended += seen.get["rows"]
+    if appended > compacted:
+        save_bucketed_table(latest_deliveries(spark.table(table)), table, "respondent_id", count)
+        compacted, appended = spark.table(table).count(), 0
+    _note_counts(spark, table, compacted, appended)
 
 
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, rates: DataFrame, table: str,
                 buckets: int | None = None) -> DataFrame:
-    """Merge one batch of raw deliveries into store table ``table`` (a new snapshot each time)."""
-    merged = merge_store(current_store(spark, table), clean_deliveries(raw_batch, rates))
-    return save_store(merged, table, buckets)
+    """Merge one batch of raw deliveries into store ``table``; writes in proportion to the batch."""
+    append_deliveries(clean_deliveries(raw_batch, rates), table, buckets)
+    spark.catalog.refreshTable(table)  # a streamed batch belongs to a session of its own
+    return spark.table(table)
 
 
 def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame, table: str,
@@ -102,9 +104,8 @@ def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame,
     """Apply the raw rows day by day (UTC date of ``loaded_at``) to an empty store; return the view.
 
     Every day's deliveries are cleaned in one pass (latest per respondent and day, converted) and
-    checkpointed in the shared folder; each daily merge then reads only its own day's rows and
-    shuffles only those, since the store is bucketed by respondent.  The list of landing days is
-    the only thing collected.
+    checkpointed in the shared folder; each daily merge then reads and writes only its own day's rows.  The
+    list of landing days is the only thing collected.
     """
     checkpoint_root(spark)
     spark.sql(f"DROP TABLE IF EXISTS `{table}`")
@@ -118,7 +119,7 @@ def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame,
     days = [r[0] for r in daily.select("_day").distinct().orderBy("_day").collect()]
     for d in days:
         batch = daily.where(F.col("_day") == F.lit(d)).drop("_day")
-        save_store(merge_store(current_store(spark, table), batch), table, buckets)
+        append_deliveries(batch, table, buckets)
     if not days:
         return spark.createDataFrame([], "respondent_id bigint, Gender string, Country string, Age int, "
                                          "Job string, Salary double")

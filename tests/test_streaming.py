@@ -4,12 +4,13 @@ survives a stopped and restarted stream."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from quarry.plans.survey import clean_survey
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming.survey import clean_deliveries, merge_store, save_store, start_survey_stream, visible
+from quarry.streaming.survey import merge_batch, start_survey_stream, visible
 
 RATES = [(1, "USD", 1.0), (2, "EUR", 1.25)]
 
@@ -43,12 +44,10 @@ def test_merges_in_any_order_equal_batch_cleaning(spark):
     rates = spark.createDataFrame(RATES, SCHEMAS["currency_rates"])
     want = rows(clean_survey(raw, rates))
     days = [r[0] for r in raw.select(F.to_date("loaded_at")).distinct().collect()]
-    for order in (sorted(days), sorted(days, reverse=True)):
-        store = None
+    for name, order in (("order_test_store", sorted(days)), ("reverse_test_store", sorted(days, reverse=True))):
         for day in order:
-            batch = clean_deliveries(raw.where(F.to_date("loaded_at") == F.lit(day)), rates)
-            store = save_store(merge_store(store, batch), "order_test_store")
-            store = save_store(merge_store(store, batch), "order_test_store")
+            for _ in range(2):
+                store = merge_batch(spark, raw.where(F.to_date("loaded_at") == F.lit(day)), rates, name)
         assert rows(visible(store)) == want
     assert {r[0] for r in want} == {1, 2, 3, None}
 
@@ -69,29 +68,27 @@ def test_stream_restart_gives_batch_result(spark, scratch_dir):
     assert {r["Gender"] for r in spark.table("stream_test_pay").collect()} == {"Male", "Female"}
 
 
-def test_merge_shuffles_only_incoming_rows(spark):
-    import contextlib
-    import io
-
-    from quarry.streaming.survey import current_store, merge_batch, merge_store
-
-    raw = made_up_responses(spark)
+def test_merges_write_in_proportion_to_their_batch(spark):
     rates = spark.createDataFrame(RATES, SCHEMAS["currency_rates"])
-    early = raw.where(F.col("loaded_at") < F.lit("2017-08-09").cast("timestamp"))
-    late = raw.where(F.col("loaded_at") >= F.lit("2017-08-09").cast("timestamp"))
-    merge_batch(spark, early, rates, "bucketed_store_test")
-    info = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE EXTENDED bucketed_store_test").collect()}
-    assert info["Num Buckets"] == spark.conf.get("spark.sql.shuffle.partitions")
-    assert "respondent_id" in info["Bucket Columns"]
-    merged = merge_store(current_store(spark, "bucketed_store_test"), clean_deliveries(late, rates))
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        merged.explain()
-    plan = out.getvalue()
-    # The store is read bucket by bucket; the shuffles are the incoming rows' aggregation by
-    # respondent (reused by the join) and the merge of the rows without an id.
-    assert "SelectedBucketsCount" in plan
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert plan.count("Exchange hashpartitioning(respondent_id") == 2
-    merge_batch(spark, late, rates, "bucketed_store_test")
-    assert rows(visible(spark.table("bucketed_store_test"))) == rows(clean_survey(raw, rates))
+    first = made_up_responses(spark).where("respondent_id = 1").limit(1)
+    many = spark.range(10, 50).crossJoin(first.drop("respondent_id")).withColumnRenamed("id", "respondent_id")
+    name, sizes, folders = "growing_store_test", [], set()
+    for batch in [many] + [many.where(F.col("respondent_id") % 5 == k % 5) for k in range(7)]:
+        files = merge_batch(spark, batch.select(*SCHEMAS["survey_responses"].fieldNames()), rates, name).inputFiles()
+        sizes.append(spark.table(name).count())
+        folders.add(os.path.dirname(files[0]))
+    # Eight rows are appended at a time; the log is compacted when it would more than double.
+    assert sizes == [40, 48, 56, 64, 72, 80, 40, 48]
+    assert visible(spark.table(name)).count() == 40 and len(folders) == 2
+    plan = visible(spark.table(name))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan  # read bucket by bucket
+
+
+def test_old_snapshots_of_this_run_are_deleted(spark):
+    from quarry.sources.sinks import save_bucketed_table
+
+    folders = []
+    for n in range(4):
+        table = save_bucketed_table(spark.range(n + 1), "snapshot_test", "id", 2)
+        folders.append(os.path.dirname(table.inputFiles()[0]).removeprefix("file://"))
+    assert [os.path.exists(folder) for folder in folders] == [False, False, True, True]
