@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.arrays import slices, span_hashes
 from quarry.llm.suffixes import MAX_SYMBOLS, repeated_windows
-from quarry.llm.tables import load, packed, stage, unpacked
+from quarry.llm.tables import load, packed, stage, stage_by_key, unpacked
 
 #: A byte goes if a string of this many bytes that covers it also starts elsewhere.
 LENGTH = 400
@@ -195,10 +195,11 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Only windows whose anchor occurs twice can repeat.  Their segments are merged where equal and
     suffix-sorted with a difference cover, in tasks of bounded size; neighbours in that order whose
-    first ``LENGTH`` bytes agree are repeats.  Null reads as empty; rows may repeat.
+    first ``LENGTH`` bytes agree are repeats.  Null reads as empty; rows may repeat.  ``docs`` must
+    come in the same order whenever it is read, as a stored table does.
     """
-    # Row numbers are written with the rows, so they stay the same when a task is run again.
-    rows = stage(packed(docs).withColumn("_row", F.monotonically_increasing_id()), "documents")
+    # Texts are shuffled once, here; every later join on the row number moves only the other side.
+    rows = stage_by_key(packed(docs).withColumn("_row", F.monotonically_increasing_id()), "documents", "_row")
     raw = F.coalesce(F.col("row")[text_col], F.lit("")).cast("binary").alias("bytes")
     texts = rows.select("_row", raw)
     segments = stage(texts.select("_row", F.inline(anchored_segments("bytes"))), "segments")
