@@ -21,7 +21,7 @@ def _present(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def _join_groups(data: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_groups(data: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table of their groups without shuffling the rows by group.
 
     The group table is written first and its rows are counted; up to ``BROADCAST_GROUPS`` it is sent to
@@ -29,7 +29,7 @@ def _join_groups(data: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataF
     """
     checkpoint_root(data.sparkSession)
     groups = groups.checkpoint()
-    return data.join(F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups, list(by))
+    return data.join(F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups, list(by), how)
 
 
 def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float],
@@ -77,7 +77,7 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping
     )
 
     keys = [*by, "_i", "_n", "_r1", "_r2", "_frac"]
-    banded = (_join_groups(data, targets, by)
+    banded = (join_groups(data, targets, by)
               .where(F.col("_v") <= F.col("_hi"))
               .withColumn("_bv", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")))
               .groupBy(*keys, "_bv").agg(F.count("*").alias("_c")))
@@ -121,7 +121,7 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, whisker: float = 1.5
     v = F.col(value).cast("double")
     data = df.select(*by, v.alias("_v")).where(_present(F.col("_v")))
     inside = (F.col("_v") >= F.col("_lf")) & (F.col("_v") <= F.col("_hf"))
-    edges = _join_groups(data, fences.select(*by, "_lf", "_hf"), by).groupBy(*by).agg(
+    edges = join_groups(data, fences.select(*by, "_lf", "_hf"), by).groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("low_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hf"), F.col("_v"))).alias("high_whisker"),
         F.count(F.when(~inside, 1)).cast("long").alias("outliers"),

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.documents import document_vectors, related_documents
 from quarry.operators.vectors import approximate_neighbours, analogy_search as search, vector_text_lines, write_vector_text
+from quarry.plans.corpus import prepare_corpus
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -49,6 +51,12 @@ def word_neighbors_approx(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return approximate_neighbours(_vectors(spark, data_dir), k)
 
 
+def related_abstracts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k abstracts closest in meaning to each abstract, by the mean vector of its prepared words."""
+    prepared = prepare_corpus(read_table(spark, data_dir, "abstracts"), read_table(spark, data_dir, "lemma_forms"))
+    return related_documents(document_vectors(prepared, _vectors(spark, data_dir), "abstract_id"), "abstract_id", k)
+
+
 ANALOGY_SEARCH_SQL = """
 WITH r AS (SELECT word, row_number() OVER (ORDER BY count DESC, word) AS rk FROM word_vectors),
 q(query_id, rk, sign) AS (VALUES (1, 1, 1), (1, 2, 1), (1, 3, -1), (2, 4, 1), (2, 5, 1), (2, 6, -1), (3, 7, 1),
