@@ -19,6 +19,8 @@ from quarry.llm.tables import load, stage
 CHUNK_BYTES = 8 << 20
 #: Bytes of corpus text for each trie.
 TRIE_TEXT = 16 << 20
+#: Word pairs looked up together in a trie, whose levels are read once for them.
+LOOKED_UP = 1 << 21
 #: Count that is taken from every seen word pair and given to unseen ones.
 DISCOUNT = 0.75
 #: Count that every word, and one unknown word, has before any text is read.
@@ -223,26 +225,43 @@ def _questions(tries: int):
     return ask
 
 
+def _column(asked: pa.Table, name: str, width: int) -> np.ndarray:
+    return np.concatenate([from_planes(x.as_py(), width) for x in asked[name]])
+
+
+def _trie(asked: pa.Table) -> tuple[Trie, np.ndarray]:
+    """The trie of all chunks' counts, and the counts of its words that are not starts of texts."""
+    words, place = np.unique(_column(asked, "words", 8), return_inverse=True)
+    counts = np.bincount(place, _column(asked, "counts", 5), len(words)).astype(np.int64)
+    pairs = np.repeat(place.astype(np.uint64) << np.uint64(_RELATIVE), _column(asked, "degrees", 4).astype(np.int64))
+    pairs |= _column(asked, "successors", 5)
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+    pair_counts = np.add.reduceat(_column(asked, "pair_counts", 5)[order], first).astype(np.int64)
+    del order
+    pairs = pairs[first]
+    return Trie(words, counts, (pairs >> np.uint64(_RELATIVE)).astype(np.int64),
+                pairs & np.uint64((1 << _RELATIVE) - 1), pair_counts), counts[words != START]
+
+
 def _answer(table: pa.Table) -> pa.Table:
-    """Build one trie from all chunks' counts and look up what each of them asks for."""
-    asked = [{"chunk": r["chunk"], "words": from_planes(r["words"], 8), "counts": from_planes(r["counts"], 5),
-              "degrees": from_planes(r["degrees"], 4).astype(np.int64), "successors": from_planes(r["successors"], 5),
-              "pair_counts": from_planes(r["pair_counts"], 5)} for r in table.to_pylist()]
-    words, place = np.unique(np.concatenate([a["words"] for a in asked]), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([a["counts"] for a in asked]), len(words)).astype(np.int64)
-    context = np.repeat(place, np.concatenate([a["degrees"] for a in asked]))
-    pairs, place = np.unique((context.astype(np.uint64) << np.uint64(_RELATIVE))
-                             | np.concatenate([a["successors"] for a in asked]), return_inverse=True)
-    pair_counts = np.bincount(place, np.concatenate([a["pair_counts"] for a in asked]), len(pairs))
-    trie = Trie(words, counts, (pairs >> np.uint64(_RELATIVE)).astype(np.int64),
-                pairs & np.uint64((1 << _RELATIVE) - 1), pair_counts)
-    real = counts[words != START]
+    """Build one trie from all chunks' counts and look up what the chunks ask for, several of them at a time."""
+    trie, real = _trie(table)
     rows = []
-    for a in asked:
-        found, left, shares = trie.look_up(a["words"], a["degrees"], a["successors"])
-        rows.append({"trie": table["trie"][0].as_py(), "chunk": a["chunk"], "tokens": int(real.sum()),
-                     "types": int(np.count_nonzero(real)), "counts": to_planes(found, 5),
-                     "left": to_planes(to_code(left), 2), "shares": to_planes(shares, 2)})
+    n_pairs = np.array([len(x.as_py()) // 5 for x in table["successors"]])
+    turns = np.cumsum(n_pairs) // LOOKED_UP
+    for turn in np.unique(turns):
+        some = np.flatnonzero(turns == turn)
+        asked = table.slice(some[0], len(some))
+        word_cuts = np.cumsum([len(x.as_py()) // 8 for x in asked["words"]])[:-1]
+        found, left, shares = trie.look_up(_column(asked, "words", 8), _column(asked, "degrees", 4).astype(np.int64),
+                                           _column(asked, "successors", 5))
+        for chunk, f, kept, s in zip(asked["chunk"].to_pylist(), np.split(found, word_cuts), np.split(left, word_cuts),
+                                     np.split(shares, np.cumsum(n_pairs[some])[:-1])):
+            rows.append({"trie": table["trie"][0].as_py(), "chunk": chunk, "tokens": int(real.sum()),
+                         "types": int(np.count_nonzero(real)), "counts": to_planes(f, 5),
+                         "left": to_planes(to_code(kept), 2), "shares": to_planes(s, 2)})
     return pa.Table.from_pylist(rows)
 
 
