@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import LOWER, SLICE_BYTES, byte_view, span_hashes, word_spans
+from quarry.llm.arrays import LOWER, byte_view, span_hashes, word_spans
 from quarry.llm.language import id_remainder
 from quarry.llm.tables import load, stage
 
@@ -19,6 +19,8 @@ from quarry.llm.tables import load, stage
 CHUNK_BYTES = 8 << 20
 #: Bytes of corpus text for each trie.
 TRIE_TEXT = 16 << 20
+#: Bytes of text whose words are hashed together, which takes over 50 times as much memory.
+HASHED_BYTES = 1 << 19
 #: Word pairs looked up together in a trie, whose levels are read once for them.
 LOOKED_UP = 1 << 21
 #: Count that is taken from every seen word pair and given to unseen ones.
@@ -156,7 +158,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     hashes, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
         first = starts[at]
-        stop = max(at + 1, int(np.searchsorted(ends, first + SLICE_BYTES, side="right")))
+        stop = max(at + 1, int(np.searchsorted(ends, first + HASHED_BYTES, side="right")))
         hashes[at:stop] = span_hashes(data[first:ends[stop - 1]], starts[at:stop] - first, ends[at:stop] - first)
         at = stop
     return hashes
