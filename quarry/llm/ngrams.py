@@ -264,6 +264,7 @@ def _answer(table: pa.Table) -> pa.Table:
             rows.append({"trie": table["trie"][0].as_py(), "chunk": chunk, "tokens": int(real.sum()),
                          "types": int(np.count_nonzero(real)), "counts": to_planes(f, 5),
                          "left": to_planes(to_code(kept), 2), "shares": to_planes(s, 2)})
+    pa.default_memory_pool().release_unused()  # workers are used again, and would keep what the largest trie took
     return pa.Table.from_pylist(rows)
 
 
