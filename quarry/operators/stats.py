@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import is_missing
+from quarry.operators.ordering import total_before
 from quarry.session import checkpoint_root
 
 # Groups up to this many values are ranked whole; larger ones only inside a narrow value band.
@@ -308,3 +309,30 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.count("*").cast("long").alias("rows"))
     w = Window.partitionBy("column").orderBy(F.col("rows").desc(), F.col("value").asc())
     return counts.withColumn("position", F.row_number().over(w))
+
+
+def distribution_distances(first: DataFrame, second: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Largest difference between the shares of ``first`` and ``second`` with a value up to any number, per column.
+
+    Returns ``(feature, distance, first_rows, second_rows)``; NULLs do not count, and a column without values in one
+    of the frames has no row.  Each value weighs the size of the other frame, with a sign for its own, so one exact
+    running total over the distinct values holds the difference.  A column's values spread over many tasks.
+    """
+    sizes = [frame.agg(*[F.count(c).alias(f"c{i}") for i, c in enumerate(cols)]).first() for frame in (first, second)]
+    used = [(c, n, m) for c, n, m in zip(cols, *sizes) if n and m]
+
+    def weighed(frame: DataFrame, weights: list[int]) -> DataFrame:
+        return frame.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"),
+                     F.lit(w).cast("decimal(38,0)").alias("weight")) for (c, _, _), w in zip(used, weights)])))
+
+    names = first.sparkSession.createDataFrame(used, "feature string, first_rows long, second_rows long")
+    if not used:
+        return names.select("feature", F.lit(0.0).alias("distance"), "first_rows", "second_rows")
+    values = weighed(first, [m for _, _, m in used]).unionByName(weighed(second, [-n for _, n, _ in used]))
+    steps = values.where("value is not null").groupBy("feature", "value").agg(
+        F.sum("weight").cast("decimal(38,0)").alias("weight"))
+    gaps = total_before(steps, ["feature"], "value", "weight", "before").groupBy("feature").agg(
+        F.max(F.abs(F.col("before") + F.col("weight"))).cast("double").alias("gap"))
+    return gaps.join(F.broadcast(names), "feature").select(
+        "feature", (F.col("gap") / F.col("first_rows") / F.col("second_rows")).alias("distance"), "first_rows", "second_rows")

@@ -18,6 +18,7 @@ from quarry.operators.features import (centred_grams, column_moments, moments_of
                                        standardize, standardized_covariance)
 from quarry.operators.neural import Variant, fit_mlp, held_out_classes
 from quarry.operators.sampling import stratified_folds
+from quarry.operators.stats import distribution_distances
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -29,6 +30,8 @@ ALPHA = 0.5
 FOLDS = 10
 FOLD_SEED = 43
 MODEL_SEED = 0
+#: Two sets differ at the 5 % level beyond this many times the root of (n + m) / (n m).
+DRIFT_LEVEL = 1.358
 #: Shares of variance to keep, each with the classifier's penalty, that model selection compares.
 SETTINGS = ((0.5, ALPHA), (VARIANCE_SHARE, ALPHA), (0.9, ALPHA), (1.0, ALPHA))
 
@@ -69,6 +72,46 @@ def contest_standardize(spark: SparkSession, data_dir: str, fit_on: str = "train
     return standardized_sets(train, test, fit_on).select("set", "row_id", "features")
 
 
+def feature_drift(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Whether each feature is distributed alike in both sets, and the test rows' z-scores on the training scale.
+
+    ``distance`` is the largest difference between the sets' shares of values up to any number; beyond
+    ``DRIFT_LEVEL`` it is more than chance.
+    """
+    cols = feature_columns(train)
+    mean, std = column_moments(train, cols)
+    test_mean, test_std = column_moments(test, cols)
+    scale = np.where(std > 0, 1 / np.where(std > 0, std, 1.0), 0.0)
+    moments = train.sparkSession.createDataFrame(
+        [(c, float(m), float(s)) for c, m, s in zip(cols, (test_mean - mean) * scale, test_std * scale)],
+        "feature string, test_mean double, test_deviation double")
+    n, m = F.col("first_rows").cast("double"), F.col("second_rows").cast("double")
+    return distribution_distances(train, test, cols).join(F.broadcast(moments), "feature").select(
+        "feature", "distance", (F.col("distance") > DRIFT_LEVEL * F.sqrt((n + m) / (n * m))).alias("differs"),
+        "test_mean", "test_deviation")
+
+
+def contest_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check before submitting: does one set's scaling serve both?"""
+    return feature_drift(*_sets(spark, data_dir))
+
+
+CONTEST_FEATURE_DRIFT_SQL = f"""
+WITH a AS (UNPIVOT (SELECT COLUMNS('^f[0-9]+$')::DOUBLE FROM contest_train) ON * INTO NAME feature VALUE x),
+b AS (UNPIVOT (SELECT COLUMNS('^f[0-9]+$')::DOUBLE FROM contest_test) ON * INTO NAME feature VALUE x),
+s AS (SELECT feature, count(*) AS n, avg(x) AS mean, stddev_pop(x) AS dev FROM a GROUP BY feature),
+u AS (SELECT feature, count(*) AS m, avg(x) AS mean, stddev_pop(x) AS dev FROM b GROUP BY feature),
+r AS (SELECT feature, x, sum(i) OVER w AS below_a, sum(1 - i) OVER w AS below_b
+      FROM (SELECT *, 1 AS i FROM a UNION ALL SELECT *, 0 FROM b) WINDOW w AS (PARTITION BY feature ORDER BY x)),
+d AS (SELECT feature, max(abs(below_a / n - below_b / m)) AS distance
+      FROM r JOIN s USING (feature) JOIN u USING (feature) GROUP BY feature)
+SELECT feature, distance, distance > {DRIFT_LEVEL} * sqrt((n + m) / (n * m)) AS differs,
+       CASE WHEN s.dev > 0 THEN (u.mean - s.mean) / s.dev ELSE 0 END AS test_mean,
+       CASE WHEN s.dev > 0 THEN u.dev / s.dev ELSE 0 END AS test_deviation
+FROM d JOIN s USING (feature) JOIN u USING (feature)
+"""
+
+
 def fit_components(train: DataFrame, variance_share: float = VARIANCE_SHARE):
     """Principal components of the train-standardised training rows: eigenvalues, ratios, loadings
     and the raw training means."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.sinks import save_table
 from quarry.sources.tables import SCHEMAS, read_csv
+from quarry.sources.text_files import read_lines
 
 
 def load_survey_csv(spark: SparkSession, survey_path: str, rates_path: str, survey_table: str = "survey_responses_loaded",
@@ -17,3 +18,8 @@ def load_survey_csv(spark: SparkSession, survey_path: str, rates_path: str, surv
     """
     save_table(read_csv(spark, rates_path, SCHEMAS["currency_rates"]), rates_table)
     return save_table(read_csv(spark, survey_path, SCHEMAS["survey_responses"]), survey_table)
+
+
+def load_corpus_text(spark: SparkSession, path: str, table: str = "corpus_text") -> DataFrame:
+    """Store plain text files, one document a line, as ``(doc_id, file, line, text)``; a rerun replaces the table."""
+    return save_table(read_lines(spark, path), table)
