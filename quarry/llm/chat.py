@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 
 def rendered(role: Column, text: Column) -> Column:
-    """One message with its role mark and end mark."""
+    """One message with its role mark and end mark.
+
+    A backslash goes into whatever looks like the start of a mark in the message itself (``<|`` becomes ``<\\|``, and
+    ``<\\|`` one with two), so no message can pass for several.
+    """
+    role, text = (F.regexp_replace(c, r"<(\\*)\|", r"<\\$1|") for c in (role, text))
     return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("<|end|>\n"))
 
 

@@ -60,7 +60,7 @@ def _keys(words: np.ndarray, places: Sequence[int]) -> np.ndarray:
 class SeedIndex:
     """Seed keys of benchmark items, sorted, each with its item and place."""
 
-    def __init__(self, ids: list[int], texts: list[str | None]):
+    def __init__(self, ids: list[int | None], texts: list[str | None]):
         data = pa.array(texts, pa.string())
         runs, firsts, total = [], [np.zeros(1, np.int64)], 0
         for _, raw, bounds in slices(data):
@@ -68,7 +68,7 @@ class SeedIndex:
             runs.append(words)
             firsts.append(first[1:] + total)
             total += len(words)
-        self.ids = np.array(ids, dtype=np.int64)
+        self.ids = ids
         self.words = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
         self.first = np.concatenate(firsts)
         sizes = np.diff(self.first)
@@ -132,7 +132,7 @@ class SeedIndex:
                 good = np.flatnonzero(agree[size:] - agree[:-size] >= AGREEMENT * size)
                 if len(good):
                     start, end = int(good[0]), int(good[-1] + size)
-                    leak = {"item_id": int(self.ids[i]), "first_word": int(low - first[r]) + start,
+                    leak = {"item_id": self.ids[i], "first_word": int(low - first[r]) + start,
                             "n_words": end - start, "agreement": float(agree[end] - agree[start]) / (end - start)}
                     best[r, i] = max(best.get((r, i), leak), leak, key=lambda x: (x["n_words"], x["agreement"]))
             rows: list[list[dict]] = [[] for _ in range(len(bounds) - 1)]
@@ -154,7 +154,7 @@ def leaks_of(items: DataFrame, text_col: str = "text") -> Column:
 
     Null and empty texts hold nothing, and benchmark items without words match nothing.  Items of fewer
     than ``SPAN`` words are found where all their words stand in order, unchanged; equal items are
-    reported each.
+    reported each, and items without an id with a null one.
     """
     context = items.sparkSession.sparkContext
     items = items.select("item_id", "text")
@@ -178,9 +178,12 @@ def _search(index):
     return compute
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    return docs.filter(F.size(leaks_of(items)) == 0)
+def without_leaks(docs: DataFrame, items: DataFrame, least_words: int = 5) -> DataFrame:
+    """Documents that hold no benchmark passage of ``least_words`` or more.
+
+    Shorter items, such as the answer "yes", stand in many documents that have nothing to do with the benchmark.
+    """
+    return docs.filter(~F.exists(leaks_of(items), lambda leak: leak["n_words"] >= least_words))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,11 +96,12 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     the work grows with the square of the number of different vectors.
 
     Vectors that are null, zero or of no length, or hold null or non-finite components, link with
-    nothing; vectors of different length do not link.
+    nothing, and neither do vectors without an id; vectors of different length do not link.  Rows that repeat an
+    id are separate vectors, but what is found for one of them counts for all.
     """
     vector = F.col(vector_col).cast("array<double>")
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
+    usable = F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False)) & F.col(id_col).isNotNull()
     rows = stage(vectors.select(F.col(id_col).alias("id"), F.when(usable, vector).alias("vector")), "vectors")
     kinds = stage(rows.filter("vector is not null").groupBy("vector")
                   .agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vector-kinds")
@@ -132,7 +133,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     joined = rows.join(nodes, "vector", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))
-    return joined.withColumn("kept", F.col(id_col) == F.col("component_id"))
+    return joined.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,13 @@ def test_vector_links(spark):
         assert {i: r["component_id"] for i, r in got.items()} == groups(range(len(rows)), lambda a, b: (a, b) in close)
 
 
+def test_vectors_with_null_and_repeated_ids(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.0]), (4, [1.0, 0.0]), (4, [1.0, 0.01]), (3, [0.0, 1.0]), (9, [0.01, 1.0])]
+    got = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == [
+        (0, 0, True), (0, 0, True), (3, 3, True), (4, 4, True), (4, 4, True), (9, 3, False)]
+
+
 def test_empty_tables(spark, no_docs):
     assert simhash.near_duplicates(no_docs).count() == repeats.remove_repeats(no_docs).count() == 0
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
