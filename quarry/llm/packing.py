@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from itertools import pairwise
+from operator import attrgetter
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +96,9 @@ def _byte_signs() -> np.ndarray:
     return signs
 
 
+_TOKEN_ID = attrgetter("id")
+
+
 class WordEncoder:
     """Ids of whole texts by the BPE model of a byte-level tokenizer, which sees each distinct part of a word once.
 
@@ -111,16 +117,22 @@ class WordEncoder:
         self.model, self.signs = self.tokenizer.model, _byte_signs()
         self.words: dict[str, bytes | None] = {}
         self.parts: dict[str, bytes] = {}
+        self.closing: dict[str, bytes] = {}
+        self._merge(list(punctuation), self.closing, list(punctuation))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > REMEMBERED:
             self.words.clear()
             self.parts.clear()
         split = [t.split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.words))
-        plain = [w for w in new if w.isalpha()]  # a single part each
-        self._merge([" " + w for w in plain], self.words, plain)
-        mixed = [w for w in new if not w.isalpha()]
+        new = set().union(*split).difference(self.words)
+        plain = set(filter(str.isalpha, new))  # a single part each
+        # Letters and one sign after them, as before a comma or full stop, are two parts.
+        closed = [w for w in new if w[-1:] in self.closing and w[:-1].isalpha() and not any(s in w for s in self.special)]
+        letters = list(plain.union(w[:-1] for w in closed).difference(self.words))
+        self._merge([" " + w for w in letters], self.words, letters)
+        self.words.update([(w, self.words[w[:-1]] + self.closing[w[-1]]) for w in closed])
+        mixed = list(new.difference(plain, closed))
         self.words.update(zip(mixed, self._cut([" " + w for w in mixed])))
         self.words.update((w, None) for w in mixed if not w or w[0].isspace() or w[-1].isspace())
         firsts = self._cut([words[0] for words in split])
@@ -147,8 +159,12 @@ class WordEncoder:
         The byte 255, which UTF-8 never has, stands between parts.
         """
         raw = np.frombuffer(b"\xff".join([p.encode() for p in parts]), dtype=np.uint8)
-        for name, signs in zip(names, self.signs[raw].tobytes().decode("utf-32-le").split("\n")):
-            known[name] = array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+        ids, ends = array("I"), [0]
+        for signs in self.signs[raw].tobytes().decode("utf-32-le").split("\n"):
+            ids.extend(map(_TOKEN_ID, self.model.tokenize(signs)))
+            ends.append(4 * len(ids))
+        data = ids.tobytes()
+        known.update(zip(names, (data[start:end] for start, end in pairwise(ends))))
 
 
 _encoders: dict[str, WordEncoder] = {}
