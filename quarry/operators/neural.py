@@ -8,8 +8,8 @@ of rows whatever the size of the table, so a task's memory is bounded and every
 
 from __future__ import annotations
 
-import io
 import math
+import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,55 +52,87 @@ def _forward(w: MLPWeights, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return h, p
 
 
+def _gradients(layers: list[np.ndarray], x: np.ndarray, truth: np.ndarray, alpha: float, into: list[np.ndarray],
+               space: np.ndarray) -> np.ndarray:
+    """Put the gradients of :func:`loss_and_grads` ``into`` arrays like ``layers``; returns the class probabilities.
+
+    The hidden layer's biases are the last row of its weights, and ``x`` ends with a column of ones.  ``space`` is reused
+    by all calls, since fresh arrays of this size cost more than the arithmetic on them.
+    """
+    first, second, bias = layers
+    n = len(x)
+    h, active, back = space[:, :n]
+    np.matmul(x, first, out=h)
+    np.copyto(active, h > 0)
+    h *= active
+    p = h @ second + bias
+    p -= p.max(axis=1, keepdims=True)
+    np.exp(p, out=p)
+    p /= p.sum(axis=1, keepdims=True)
+    dz = (p - truth) / n
+    np.matmul(h.T, dz, out=into[1])
+    into[1] += alpha / n * second
+    np.sum(dz, axis=0, out=into[2])
+    np.matmul(dz, second.T, out=back)
+    back *= active
+    np.matmul(x.T, back, out=into[0])
+    into[0][:-1] += alpha / n * first[:-1]
+    return p
+
+
+def _with_ones(x: np.ndarray) -> np.ndarray:
+    return np.hstack([x, np.ones((len(x), 1), x.dtype)])
+
+
 def loss_and_grads(w: MLPWeights, x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[float, list[np.ndarray]]:
     """Mean cross-entropy plus ``alpha / (2 n) * ||W||^2`` (weights only) and its gradients."""
     n = len(x)
-    h, p = _forward(w, x)
+    layers = [np.vstack([w.w1, w.b1]), w.w2, w.b2]
+    grads = [np.empty_like(a) for a in layers]
+    p = _gradients(layers, _with_ones(x), np.eye(len(w.b2))[y], alpha, grads, np.empty((3, n, len(w.b1))))
     loss = -np.log(np.clip(p[np.arange(n), y], 1e-300, None)).mean()
     loss += alpha / (2 * n) * (np.sum(w.w1 ** 2) + np.sum(w.w2 ** 2))
-    dz = p.copy()
-    dz[np.arange(n), y] -= 1.0
-    dz /= n
-    gw2 = h.T @ dz + alpha / n * w.w2
-    gb2 = dz.sum(axis=0)
-    dh = (dz @ w.w2.T) * (h > 0)
-    gw1 = x.T @ dh + alpha / n * w.w1
-    gb1 = dh.sum(axis=0)
-    return float(loss), [gw1, gb1, gw2, gb2]
+    return float(loss), [grads[0][:-1], grads[0][-1], grads[1], grads[2]]
 
 
 def local_adam(w: MLPWeights, x: np.ndarray, y: np.ndarray, alpha: float, epochs: int, batch: int,
                lr: float, rng: np.random.Generator) -> MLPWeights:
-    params = [a.copy() for a in w.flat()]
-    m = [np.zeros_like(a) for a in params]
-    v = [np.zeros_like(a) for a in params]
-    b1, b2, eps, t = 0.9, 0.999, 1e-8, 0
-    n = len(x)
+    """Weights after ``epochs`` passes of mini-batch Adam over the rows, in single precision."""
+    shapes = [(len(w.w1) + 1, len(w.b1)), w.w2.shape, w.b2.shape]
+    cuts = np.cumsum([math.prod(shape) for shape in shapes])[:-1]
+
+    def layers_of(values: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(values, cuts), shapes)]
+
+    params = np.concatenate([a.ravel() for a in w.flat()]).astype(np.float32)
+    grads, step, m, v = (np.zeros_like(params) for _ in range(4))
+    layers, into = layers_of(params), layers_of(grads)
+    x, truth = _with_ones(x.astype(np.float32)), np.eye(len(w.b2), dtype=np.float32)[y]
+    n, b1, b2, eps, t = len(x), 0.9, 0.999, 1e-8, 0
+    space = np.empty((3, min(n, batch), len(w.b1)), np.float32)
     for _ in range(epochs):
         order = rng.permutation(n)
         for s in range(0, n, batch):
-            idx = order[s:s + batch]
-            cur = MLPWeights(*params)
-            _, grads = loss_and_grads(cur, x[idx], y[idx], alpha)
+            rows = order[s:s + batch]
+            _gradients(layers, x[rows], truth[rows], alpha, into, space)
             t += 1
-            for i, g in enumerate(grads):
-                m[i] = b1 * m[i] + (1 - b1) * g
-                v[i] = b2 * v[i] + (1 - b2) * g * g
-                mh = m[i] / (1 - b1 ** t)
-                vh = v[i] / (1 - b2 ** t)
-                params[i] = params[i] - lr * mh / (np.sqrt(vh) + eps)
-    return MLPWeights(*params)
+            m *= b1
+            m += np.multiply(grads, 1 - b1, out=step)
+            v *= b2
+            grads *= grads
+            v += np.multiply(grads, 1 - b2, out=step)
+            np.sqrt(np.divide(v, 1 - b2 ** t, out=step), out=step)
+            step += eps
+            params -= np.multiply(np.divide(m, step, out=step), lr / (1 - b1 ** t), out=step)
+    return MLPWeights(layers[0][:-1], layers[0][-1], layers[1], layers[2])
 
 
 def _pack(w: MLPWeights) -> bytes:
-    buf = io.BytesIO()
-    np.savez(buf, *w.flat())
-    return buf.getvalue()
+    return pickle.dumps(w.flat())
 
 
 def _unpack(b: bytes) -> MLPWeights:
-    z = np.load(io.BytesIO(b))
-    return MLPWeights(z["arr_0"], z["arr_1"], z["arr_2"], z["arr_3"])
+    return MLPWeights(*pickle.loads(b))
 
 
 def _averaged(trained: pd.DataFrame) -> pd.DataFrame:
@@ -156,7 +188,7 @@ def held_out_classes(df: DataFrame, variants: Sequence[Variant], key: str, featu
     """Train all variants together, as :func:`fit_mlp` trains one, and let each classify the fold it never saw.
 
     A round is one job for all variants: each part of about ``rows_per_part`` rows trains a copy of every
-    variant's weights, and copies are averaged by row count, in groups on the executors first.  A table of
+    variant's weights, and copies are averaged by row count on the executors, in groups first.  A table of
     fewer parts than the cluster has cores is copied for shares of the variants, so that all cores work.
     Returns ``(variant, fold, actual, predicted)``, where ``variant`` is a place in ``variants``.
     """
@@ -211,6 +243,7 @@ def held_out_classes(df: DataFrame, variants: Sequence[Variant], key: str, featu
         trained = data.groupBy("part", "share").applyInPandas(trainer(list(weights), step), schema)
         if groups > 1:
             trained = trained.groupBy("variant", "part").applyInPandas(average, schema)
+            trained = trained.groupBy("variant").applyInPandas(average, schema)
         for i, copies in trained.toPandas().groupby("variant"):
             weights[i] = _averaged(copies)["w"].iloc[0]
     checkpoint_root(spark)

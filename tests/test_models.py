@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators.features import (centred_grams, moments_of_gram, one_hot_features, principal_components,
                                        standardized_covariance)
 from quarry.operators.models import assign_clusters, kmeans_centres
-from quarry.operators.neural import MLPWeights, Variant, fit_mlp, held_out_classes, loss_and_grads
+from quarry.operators.neural import MLPWeights, Variant, fit_mlp, held_out_classes, local_adam, loss_and_grads
 from quarry.operators.sampling import stratified_folds
 from quarry.plans import contest, sales
 from tests.conftest import data_dir
@@ -41,6 +41,24 @@ def test_mlp_gradients_match_finite_differences():
             assert (up - down) / (2 * eps) == pytest.approx(grads[k][i], rel=1e-4, abs=1e-7)
 
 
+def test_local_training_takes_adam_steps_in_single_precision():
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(50, 3)), rng.integers(0, 3, 50)
+    start = [rng.normal(size=shape) for shape in ((3, 7), (7,), (7, 3), (3,))]
+    trained = local_adam(MLPWeights(*start), x, y, 0.5, 3, 20, 0.01, np.random.default_rng(9)).flat()
+    want, order = [a.copy() for a in start], np.random.default_rng(9)
+    mean, square, t = [0.0] * 4, [0.0] * 4, 0
+    for _ in range(3):
+        rows = order.permutation(50)
+        for first in range(0, 50, 20):
+            part, t = rows[first:first + 20], t + 1
+            for i, g in enumerate(loss_and_grads(MLPWeights(*want), x[part], y[part], 0.5)[1]):
+                mean[i], square[i] = 0.9 * mean[i] + 0.1 * g, 0.999 * square[i] + 0.001 * g * g
+                want[i] = want[i] - 0.01 * mean[i] / (1 - 0.9 ** t) / (np.sqrt(square[i] / (1 - 0.999 ** t)) + 1e-8)
+    assert all(a.dtype == np.float32 for a in trained)
+    assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(trained, want))
+
+
 def test_mlp_learns_xor(spark):
     rng = np.random.default_rng(1)
     pts = rng.uniform(-1, 1, (800, 2))
