@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,13 @@ from quarry.llm.language import id_remainder
 from quarry.llm.tables import load, stage
 
 #: Bytes of text whose n-grams are counted and looked up together.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Bytes of corpus text for each trie.
-TRIE_TEXT = 16 << 20
+TRIE_TEXT = 8 << 20
 #: Bytes of text whose words are hashed together, which takes over 50 times as much memory.
 HASHED_BYTES = 1 << 19
 #: Word pairs looked up together in a trie, whose levels are read once for them.
-LOOKED_UP = 1 << 21
+LOOKED_UP = 1 << 19
 #: Count that is taken from every seen word pair and given to unseen ones.
 DISCOUNT = 0.75
 #: Count that every word, and one unknown word, has before any text is read.
@@ -227,45 +228,84 @@ def _questions(tries: int):
     return ask
 
 
-def _column(asked: pa.Table, name: str, width: int) -> np.ndarray:
-    return np.concatenate([from_planes(x.as_py(), width) for x in asked[name]])
+def _column(asked: pa.RecordBatch, name: str, width: int) -> np.ndarray:
+    return np.concatenate([from_planes(x, width) for x in asked[name].to_pylist()])
 
 
-def _trie(asked: pa.Table) -> tuple[Trie, np.ndarray]:
+def _pieces(asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows that ask for about ``LOOKED_UP`` word pairs each."""
+    turns = np.cumsum([len(x.as_buffer()) // 5 if x.is_valid else 0 for x in asked["successors"]]) // LOOKED_UP
+    cuts = np.flatnonzero(np.diff(turns, prepend=-1, append=-1))
+    for first, stop in zip(cuts, cuts[1:]):
+        yield asked.slice(first, stop - first)
+
+
+def _summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all ``(keys, counts)``, ascending, with their summed counts.
+
+    Parts are added up as they come, so memory follows the distinct keys and not how often they are sent.
+    """
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([part[0] for part in held])
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        return keys[first], np.add.reduceat(np.concatenate([part[1] for part in held])[order], first).astype(np.int64)
+
+    held, waiting = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting > max(LOOKED_UP, len(held[0][0])):
+            held, waiting = [merged()], 0
+    return merged() if waiting else held[0]
+
+
+def _trie(asked: Callable[[], Iterator[pa.RecordBatch]]) -> tuple[Trie, np.ndarray]:
     """The trie of all chunks' counts, and the counts of its words that are not starts of texts."""
-    words, place = np.unique(_column(asked, "words", 8), return_inverse=True)
-    counts = np.bincount(place, _column(asked, "counts", 5), len(words)).astype(np.int64)
-    pairs = np.repeat(place.astype(np.uint64) << np.uint64(_RELATIVE), _column(asked, "degrees", 4).astype(np.int64))
-    pairs |= _column(asked, "successors", 5)
-    order = np.argsort(pairs)
-    pairs = pairs[order]
-    first = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
-    pair_counts = np.add.reduceat(_column(asked, "pair_counts", 5)[order], first).astype(np.int64)
-    del order
-    pairs = pairs[first]
-    return Trie(words, counts, (pairs >> np.uint64(_RELATIVE)).astype(np.int64),
-                pairs & np.uint64((1 << _RELATIVE) - 1), pair_counts), counts[words != START]
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """Build one trie from all chunks' counts and look up what the chunks ask for, several of them at a time."""
-    trie, real = _trie(table)
-    rows = []
-    n_pairs = np.array([len(x.as_py()) // 5 for x in table["successors"]])
-    turns = np.cumsum(n_pairs) // LOOKED_UP
-    for turn in np.unique(turns):
-        some = np.flatnonzero(turns == turn)
-        asked = table.slice(some[0], len(some))
-        word_cuts = np.cumsum([len(x.as_py()) // 8 for x in asked["words"]])[:-1]
-        found, left, shares = trie.look_up(_column(asked, "words", 8), _column(asked, "degrees", 4).astype(np.int64),
-                                           _column(asked, "successors", 5))
-        for chunk, f, kept, s in zip(asked["chunk"].to_pylist(), np.split(found, word_cuts), np.split(left, word_cuts),
-                                     np.split(shares, np.cumsum(n_pairs[some])[:-1])):
-            rows.append({"trie": table["trie"][0].as_py(), "chunk": chunk, "tokens": int(real.sum()),
-                         "types": int(np.count_nonzero(real)), "counts": to_planes(f, 5),
-                         "left": to_planes(to_code(kept), 2), "shares": to_planes(s, 2)})
+    words, counts = _summed((_column(some, "words", 8), _column(some, "counts", 5)) for some in asked())
+
+    def pairs():
+        for some in asked():
+            place = np.searchsorted(words, _column(some, "words", 8)).astype(np.uint64) << np.uint64(_RELATIVE)
+            yield (np.repeat(place, _column(some, "degrees", 4).astype(np.int64)) | _column(some, "successors", 5),
+                   _column(some, "pair_counts", 5))
+
+    keys, pair_counts = _summed(pairs())
+    return Trie(words, counts, (keys >> np.uint64(_RELATIVE)).astype(np.int64),
+                keys & np.uint64((1 << _RELATIVE) - 1), pair_counts), counts[words != START]
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build one trie from all chunks' counts and look up what the chunks ask for, several of them at a time.
+
+    A frequent word is asked for by every chunk, so the questions wait in a temporary file, not in memory.
+    """
+    with tempfile.TemporaryFile() as f:
+        writer = None
+        for batch in batches:
+            writer = writer or pa.ipc.new_stream(f, batch.schema)
+            for some in _pieces(batch):
+                writer.write_batch(some)
+        writer.close()
+
+        def asked() -> Iterator[pa.RecordBatch]:
+            f.seek(0)
+            yield from pa.ipc.open_stream(f)
+
+        trie, real = _trie(asked)
+        tokens, types = int(real.sum()), int(np.count_nonzero(real))
+        for some in asked():
+            word_cuts = np.cumsum([len(x) // 8 for x in some["words"].to_pylist()])[:-1]
+            pair_cuts = np.cumsum([len(x) // 5 for x in some["successors"].to_pylist()])[:-1]
+            found, left, shares = trie.look_up(_column(some, "words", 8), _column(some, "degrees", 4).astype(np.int64),
+                                               _column(some, "successors", 5))
+            yield pa.RecordBatch.from_pydict({
+                "trie": some["trie"], "chunk": some["chunk"], "tokens": [tokens] * len(some), "types": [types] * len(some),
+                "counts": [to_planes(x, 5) for x in np.split(found, word_cuts)],
+                "left": [to_planes(to_code(x), 2) for x in np.split(left, word_cuts)],
+                "shares": [to_planes(x, 2) for x in np.split(shares, pair_cuts)]})
     pa.default_memory_pool().release_unused()  # workers are used again, and would keep what the largest trie took
-    return pa.Table.from_pylist(rows)
 
 
 def _score(tokens: int, types: int):

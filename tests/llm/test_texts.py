@@ -127,6 +127,13 @@ def test_scores_equal_a_direct_computation(odd_docs, no_docs):
     assert ngrams.score_texts(no_docs, learned).count() == 0
 
 
+def test_counts_of_repeated_keys_are_held_once(monkeypatch):
+    monkeypatch.setattr(ngrams, "LOOKED_UP", 10)
+    keys, counts = ngrams._summed((np.arange(5, 0, -1, dtype=np.uint64), np.arange(5)) for _ in range(1000))
+    assert keys.tolist() == [1, 2, 3, 4, 5] and counts.tolist() == [4000, 3000, 2000, 1000, 0]
+    assert [len(a) for a in ngrams._summed([])] == [0, 0]
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(0)
     for n in (0, 1, 7, 2000):
