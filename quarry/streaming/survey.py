@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.survey import CLEAN_COLUMNS, convert_to_dollars, gender_pay_report
-from quarry.session import checkpoint_root
+from quarry.session import scratch_path
 from quarry.sources.sinks import save_bucketed_table, save_table
 from quarry.sources.tables import SCHEMAS
 
@@ -104,10 +104,9 @@ def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame,
     """Apply the raw rows day by day (UTC date of ``loaded_at``) to an empty store; return the view.
 
     Every day's deliveries are cleaned in one pass (latest per respondent and day, converted) and
-    checkpointed in the shared folder; each daily merge then reads and writes only its own day's rows.  The
+    kept by day in the shared folder; each daily merge then reads and writes only its own day's rows.  The
     list of landing days is the only thing collected.
     """
-    checkpoint_root(spark)
     spark.sql(f"DROP TABLE IF EXISTS `{table}`")
     day = F.to_date("loaded_at").alias("_day")
     keyed = raw.select("respondent_id", day, _delivery_struct(raw).alias("delivery"))
@@ -115,7 +114,10 @@ def upsert_by_landing_day(spark: SparkSession, raw: DataFrame, rates: DataFrame,
     flat = latest.select("_day", "respondent_id", "delivery",
                          *[F.col(f"delivery.{c}").alias(c) for c in DELIVERY_FIELDS])
     daily = convert_to_dollars(flat, rates, keep_unmatched=True, carry=("delivery", "_day")).select(
-        "_day", *CLEAN_COLUMNS, "has_rate", "delivery").checkpoint(eager=True)
+        "_day", *CLEAN_COLUMNS, "has_rate", "delivery")
+    by_day = scratch_path(spark, "survey-days")
+    daily.repartitionByRange("_day", "respondent_id").write.partitionBy("_day").parquet(by_day)
+    daily = spark.read.schema(daily.schema).parquet(by_day)
     days = [r[0] for r in daily.select("_day").distinct().orderBy("_day").collect()]
     for d in days:
         batch = daily.where(F.col("_day") == F.lit(d)).drop("_day")

@@ -84,6 +84,22 @@ def test_merges_write_in_proportion_to_their_batch(spark):
     assert "Exchange" not in plan  # read bucket by bucket
 
 
+def test_daily_merges_read_their_own_day_only(spark, monkeypatch):
+    from quarry.streaming import survey as store
+
+    raw = made_up_responses(spark)
+    rates = spark.createDataFrame(RATES, SCHEMAS["currency_rates"])
+    plans, append = [], store.append_deliveries
+
+    def watched(batch, *rest):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        append(batch, *rest)
+
+    monkeypatch.setattr(store, "append_deliveries", watched)
+    assert rows(store.upsert_by_landing_day(spark, raw, rates, "daily_test_store")) == rows(clean_survey(raw, rates))
+    assert len(plans) == 6 and all("PartitionFilters: [isnotnull(_day" in plan for plan in plans)
+
+
 def test_old_snapshots_of_this_run_are_deleted(spark):
     from quarry.sources.sinks import save_bucketed_table
 
