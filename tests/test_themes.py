@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.operators.stats import distribution_distances
+from quarry.operators.text import count_pairs
 from quarry.plans import themes
 from quarry.plans.delivery import load_corpus_text
 from quarry.sources.text_files import read_lines
@@ -24,6 +27,20 @@ def test_associations_count_each_document_once(spark):
     assert themes.associated_words(docs.limit(0)).count() == 0
 
 
+def test_pairs_are_counted_over_lists_of_any_length():
+    rng = np.random.default_rng(2)
+    lists = [np.flatnonzero(rng.random(30) < share).tolist() for share in rng.random(60)] + [[], [4]]
+    want = Counter(pair for numbers in lists for pair in combinations(numbers, 2))
+    for numbers, pairs in ((1, 1), (100, 50), (1 << 20, 1 << 20)):
+        batches = [pa.RecordBatch.from_arrays([pa.array(lists[i:i + 7], pa.list_(pa.int32()))], ["nos"])
+                   for i in range(0, len(lists), 7)]
+        got = Counter()
+        for batch in count_pairs(iter(batches), numbers, pairs):
+            for row in batch.to_pylist():
+                got[row["no"], row["other"]] += row["together"]
+        assert got == want
+
+
 @pytest.mark.parametrize("folder,margin", [("sf0.01", 0.1), ("odd", 0.1), ("sf0.1", 0.2)])
 def test_topics_hold_related_words(spark, folder, margin):
     d = data_dir(folder)
