@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that also stand elsewhere, and count characters anew."""
+    """Cut passages of over 50 words that also stand elsewhere, and count characters anew."""
     return repeats.texts_without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

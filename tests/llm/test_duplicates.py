@@ -112,6 +112,17 @@ def test_cut_texts_stay_valid(odd_docs):
     assert "�" not in "".join(t or "" for t in after.values()) and len(after[9]) < len(before[9])
 
 
+@pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 1000])
+def test_passages_of_over_fifty_short_words_are_cut(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
+    words = [f"{c}{d}" for c in "abcdefgh" for d in "ijklmnop"]
+    shared, other = " ".join(words[:51]), " ".join(words[20:50])  # 152 and 89 bytes
+    texts = [prose(21, 30) + f" {shared} " + prose(22, 9), shared, prose(23, 9) + f"\n{shared}", prose(24, 9) + " " + other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    after = texts_of(repeats.texts_without_repeats(docs))
+    assert [after[i].split() for i in range(4)] == [t.replace(shared, " ").split() for t in texts]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 32))
